@@ -1,0 +1,3 @@
+-- The published contracts that name their contractor.
+WITH published AS ({published})
+SELECT * FROM published WHERE contractor <> 'UNKNOWN CONTRACTOR'

@@ -1,0 +1,2 @@
+WITH versions AS ({snapshot_versions})
+SELECT * FROM ({winning_versions})

@@ -1,0 +1,2 @@
+-- The rows of published that have a usable point.
+SELECT * FROM published WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude <> 0 OR longitude <> 0)
