@@ -36,6 +36,12 @@ def to_money(amount: Column) -> Column:
     return (cents * F.lit(Decimal("0.01"))).try_cast(MONEY)
 
 
+def is_positive_money(amount: Column) -> Column:
+    """Whether :func:`to_money` gives an amount above 0, decided without converting; null for null."""
+    cents = amount * 100
+    return (cents >= 0.5) & (cents < 10.0**MONEY.precision)
+
+
 def to_whole_amount(amount: Column) -> Column:
     """A double as whole pesos, halves to even; null counts as 0."""
     return F.rint(F.coalesce(amount, F.lit(0.0))).try_cast("bigint")

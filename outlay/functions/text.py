@@ -58,7 +58,7 @@ def fill_label(text: Column, default: str) -> Column:
 
 def canonical_label(text: Column, default: str) -> Column:
     """Trim and upper-case, so that case variants group together; a missing label becomes ``default``."""
-    return F.coalesce(upper_case(blank_to_null(text)), F.lit(default))
+    return fill_label(upper_case(text), default)
 
 
 def strip_suffix(text: Column, suffix: str, default: str) -> Column:

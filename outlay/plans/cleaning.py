@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from outlay.functions.numbers import is_finite, parse_year, round_or_zero, to_money, to_whole_amount, year_with_fallback
+from outlay.functions.numbers import (
+    is_finite,
+    is_positive_money,
+    parse_year,
+    round_or_zero,
+    to_money,
+    to_whole_amount,
+    year_with_fallback,
+)
 from outlay.functions.text import blank_to_null, canonical_label, fill_label, is_missing, strip_suffix, trim_spaces
 from outlay.operators.ranking import dedup_latest
 from outlay.operators.shaping import filter_positive, filter_valid_key, flatten_rename
@@ -44,6 +52,7 @@ RAW_SOURCES = {
 
 # Raw provinces name a district engineering office and end in its abbreviation.
 OFFICE_SUFFIX = "DEO"
+PROGRESS_DECIMALS = 2
 
 
 def conform(source: DataFrame) -> DataFrame:
@@ -84,7 +93,7 @@ def strict_columns() -> Mapping[str, Column]:
         "status": canonical_label(raw["status"], UNKNOWN_LABEL),
         "budget": to_money(raw["budget"]),
         "amount_paid": to_whole_amount(raw["amount_paid"]),
-        "progress": round_or_zero(raw["progress"], 2),
+        "progress": round_or_zero(raw["progress"], PROGRESS_DECIMALS),
         "region": fill_label(raw["region"], UNKNOWN),
         "province": strip_suffix(raw["province"], OFFICE_SUFFIX, UNKNOWN),
         "contractor": canonical_label(raw["contractor"], UNKNOWN_CONTRACTOR),
@@ -120,13 +129,12 @@ def clean_strict(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 def _report_fault() -> Column:
     """Why a feed row cannot be used; null for a valid one."""
-    cleaned = strict_columns()
     return (
         F.when(is_missing(F.col("contractid")), "missing_key")
         .when(F.col("budget").isNull(), "missing_budget")
-        .when(~F.coalesce(cleaned["budget"] > 0, F.lit(False)), "unusable_budget")
-        .when(cleaned["amount_paid"].isNull(), "unusable_amount_paid")
-        .when(~is_finite(cleaned["progress"]), "unusable_progress")
+        .when(~is_positive_money(F.col("budget")), "unusable_budget")
+        .when(to_whole_amount(F.col("amountpaid")).isNull(), "unusable_amount_paid")
+        .when(~is_finite(F.col("progress") * 10**PROGRESS_DECIMALS), "unusable_progress")
     )
 
 

@@ -18,28 +18,33 @@ from outlay.sources.workspace import scratch_folder
 PUBLISHED_DATASET = "cleaned_dataset"
 
 
-def _stored_table(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    path = dataset_path(data_dir, PUBLISHED_DATASET)
-    return scan_parquet(spark, path, PUBLISHED) if files.is_complete(spark, path) else None
+def is_published(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds a completely written published table."""
+    return files.is_complete(spark, dataset_path(data_dir, PUBLISHED_DATASET))
+
+
+def open_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's published table, read from its files. Raises if there is none."""
+    if not is_published(spark, data_dir):
+        raise FileNotFoundError(f"{data_dir} holds no complete {PUBLISHED_DATASET}; publish the contracts first")
+    return scan_parquet(spark, dataset_path(data_dir, PUBLISHED_DATASET), PUBLISHED)
 
 
 def published_contracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the published contracts; all of them if none is named."""
-    stored = _stored_table(spark, data_dir)
-    if stored is not None:
-        return stored.select(*(columns or PUBLISHED.names))
+    if is_published(spark, data_dir):
+        return open_published(spark, data_dir).select(*(columns or PUBLISHED.names))
     return clean_strict(read_table(spark, data_dir, "raw_contracts"), columns)
 
 
-def published_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The published table backed by files, for callers that query it repeatedly.
+def published_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published table backed by files, for callers that scan it more than once.
 
-    If the folder has none, it is first written to ``output_dir``, or else to scratch space.
+    If the folder has none, the cleaned rows are written to scratch space, which only this application reads.
     """
-    stored = _stored_table(spark, data_dir)
-    if stored is not None:
-        return stored
-    path = dataset_path(output_dir or scratch_folder(spark, "published"), PUBLISHED_DATASET)
+    if is_published(spark, data_dir):
+        return open_published(spark, data_dir)
+    path = dataset_path(scratch_folder(spark, "published"), PUBLISHED_DATASET)
     return write_dataset(published_contracts(spark, data_dir), path)
 
 
