@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay import catalog
 from outlay.operators.gates import GateFailure
-from outlay.plans import auditing, dashboard, landing, publishing, refresh, search, summaries
+from outlay.operators.profiling import profile_schema
+from outlay.plans import auditing, dashboard, landing, panels, publishing, refresh, rollups, search, summaries
 from outlay.plans.published import open_published
 from outlay.plans.releases import Releases
 from outlay.plans.selections import GLOBAL, LOCAL, Selection
 from outlay.schemas import SOURCE_TABLES
 from outlay.session import create_session
-from outlay.sources.tables import dataset_path, read_table, scan_parquet, write_dataset
+from outlay.sources.tables import dataset_path, read_table, scan_parquet, scan_source, write_dataset
 from outlay.streaming.job import file_stream
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Commands = argparse._SubParsersAction
 
 # What bad data, a bad path or a bad option raises. Anything else is a defect and keeps its traceback.
 JOB_FAILURES = (GateFailure, OSError, ValueError, PySparkException, Py4JJavaError)
@@ -39,6 +41,11 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.ingest_missing(spark, sources, options.data_dir, options.with_details)
 
 
+def _describe(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the columns and types of any CSV or Parquet dataset."""
+    return profile_schema(scan_source(spark, options.source, landing.raw_candidates(options.data_dir)))
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile a source of any schema: types, missing values, repeated rows and repeated keys."""
     return auditing.audit_source(spark, options.data_dir, options.source, options.key)
@@ -64,7 +71,11 @@ def _drilldown(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the dashboard's five panels for one selection."""
     given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Selection)}
     selection = Selection(**{name: value for name, value in given.items() if value is not None})
-    return dashboard.drilldown(open_published(spark, options.data_dir), selection).orderBy("panel", "sort_position")
+    if options.stored_panels:
+        lines = rollups.stored_drilldown(scan_parquet(spark, options.stored_panels), selection)
+    else:
+        lines = panels.drilldown(open_published(spark, options.data_dir), selection)
+    return lines.orderBy("panel", "sort_position")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -72,10 +83,20 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dashboard.query_view(open_published(spark, options.data_dir), options.statement, dict(options.param))
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the word index of the published contracts' descriptions and remarks into the data folder."""
+    details = read_table(spark, options.data_dir, landing.DETAILS_DATASET)
+    search.build_index(open_published(spark, options.data_dir), details, options.data_dir)
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the published contracts by how well their descriptions and remarks match some keywords."""
-    details = read_table(spark, options.data_dir, landing.DETAILS_DATASET)
-    matches = search.search(open_published(spark, options.data_dir), details, [options.text], options.limit)
+    if options.indexed:
+        postings = read_table(spark, options.data_dir, search.INDEX_DATASET)
+        matches = search.search_index(postings, [options.text], options.limit)
+    else:
+        details = read_table(spark, options.data_dir, landing.DETAILS_DATASET)
+        matches = search.search(open_published(spark, options.data_dir), details, [options.text], options.limit)
     return matches.orderBy("sort_position")
 
 
@@ -92,8 +113,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files in a folder, going on from where it last stopped."""
     job = catalog.STREAM_JOBS[options.job].from_data_dir(spark, options.job_dir, options.data_dir)
     arrivals = file_stream(spark, options.arrivals_dir, SOURCE_TABLES[job.source_table])
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(arrivals, **trigger).awaitTermination()
+    job.start(arrivals, options.every).awaitTermination()
     return job.result()
 
 
@@ -109,69 +129,82 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands. Each sets ``run`` to the function that carries it out."""
-    parser = argparse.ArgumentParser("outlay", description="Spark jobs on public-works contracts.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _add_command(commands: Commands, name: str, run: Command, has_result: bool = True) -> argparse.ArgumentParser:
+    options = commands.add_parser(
+        name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
+    options.set_defaults(run=run)
+    options.add_argument("--data-dir", default="data", help="the folder of the raw and published tables")
+    if has_result:
+        options.add_argument("--output", help="write the whole result to this Parquet dataset")
+        options.add_argument("--rows", type=int, default=100, help="without --output, print this many rows")
+    return options
 
-    def command(name: str, run: Command, has_result: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
-        options.set_defaults(run=run)
-        options.add_argument("--data-dir", default="data", help="the folder of the raw and published tables")
-        if has_result:
-            options.add_argument("--output", help="write the whole result to this Parquet dataset")
-            options.add_argument("--rows", type=int, default=100, help="without --output, print this many rows")
-        return options
-
-    land = command("land", _land, has_result=False)
-    land.add_argument("source", help="the contracts, as CSV or Parquet")
+
+def _add_refresh_commands(commands: Commands) -> None:
+    land = _add_command(commands, "land", _land, has_result=False)
     land.add_argument("--details", help="the optional details dataset")
     land.add_argument("--with-details", action="store_true", help="land the details too")
-
-    audit = command("audit", _audit)
+    describe = _add_command(commands, "describe", _describe)
+    audit = _add_command(commands, "audit", _audit)
     audit.add_argument("--key", default=auditing.BUSINESS_KEY, help="the column that should not repeat")
-    publish = command("publish", _publish, has_result=False)
-    summarise = command("summarise", _summarise, has_result=False)
-    refresh_all = command("refresh", _refresh)
-    refresh_all.add_argument("source", help="the contracts, as CSV or Parquet")
-    for options in (audit, publish):
+    publish = _add_command(commands, "publish", _publish, has_result=False)
+    summarise = _add_command(commands, "summarise", _summarise, has_result=False)
+    refresh_all = _add_command(commands, "refresh", _refresh)
+    for options in (land, refresh_all):
+        options.add_argument("source", help="the contracts, as CSV or Parquet")
+    for options in (describe, audit, publish):
         options.add_argument("source", nargs="?", help="default: the data folder's raw CSV, else its raw Parquet")
     for options in (publish, summarise, refresh_all):
         options.add_argument("--output-dir", help="where the tables go; default: the data folder")
 
-    drilldown = command("drilldown", _drilldown)
+
+def _add_query_commands(commands: Commands) -> None:
+    drilldown = _add_command(commands, "drilldown", _drilldown)
     drilldown.add_argument("--region")
     drilldown.add_argument("--category")
+    drilldown.add_argument("--stored-panels", metavar="PATH", help="answer from the output of dashboard_stored_panels")
     drilldown.add_argument("--scope", choices=(GLOBAL, LOCAL), help="only the local scope applies the bounds below")
     for bound in ("min", "max"):
         drilldown.add_argument(f"--budget-{bound}", type=float, metavar="MILLIONS")
         drilldown.add_argument(f"--progress-{bound}", type=float, metavar="PERCENT")
     drilldown.add_argument("--date-from", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
 
-    sql = command("sql", _sql)
+    sql = _add_command(commands, "sql", _sql)
     sql.add_argument("statement", help="SQL text, in which :NAME stands for a parameter")
     sql.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
 
-    keywords = command("search", _search)
+    _add_command(commands, "index", _index, has_result=False)
+    keywords = _add_command(commands, "search", _search)
     keywords.add_argument("text")
     keywords.add_argument("--limit", type=int, default=search.RESULTS_PER_SEARCH)
+    keywords.add_argument("--indexed", action="store_true", help="use the stored index instead of reading all texts")
 
-    merge = command("merge", _merge)
+    queries = catalog.queries()
+    report = _add_command(commands, "report", _report)
+    report.add_argument("query", choices=queries, metavar="QUERY")
+    report.epilog = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in sorted(queries.items()))
+
+
+def _add_feed_commands(commands: Commands) -> None:
+    merge = _add_command(commands, "merge", _merge)
     merge.add_argument("releases_dir", help="started from the data folder's raw contracts if it is empty")
     merge.add_argument("delivery", type=_assignment, nargs="*", metavar="NAME=PATH")
 
-    stream = command("stream", _stream)
-    stream.add_argument("job", choices=catalog.STREAM_JOBS)
+    stream = _add_command(commands, "stream", _stream)
+    stream.add_argument("job", choices=catalog.STREAM_JOBS, metavar="JOB", help=", ".join(catalog.STREAM_JOBS))
     stream.add_argument("arrivals_dir", help="the folder in which Parquet files arrive")
     stream.add_argument("job_dir", help="the folder for the job's checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running, as in "1 minute"; default: catch up once')
 
-    queries = catalog.queries()
-    report = command("report", _report)
-    report.add_argument("query", choices=queries, metavar="QUERY")
-    report.epilog = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in sorted(queries.items()))
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. Each sets ``run`` to the function that carries it out."""
+    parser = argparse.ArgumentParser("outlay", description="Spark jobs on public-works contracts.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_refresh_commands(commands)
+    _add_query_commands(commands)
+    _add_feed_commands(commands)
     return parser
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.numbers import is_finite, ratio, to_double
+from outlay.operators.joins import look_up
 from outlay.operators.ordered import running_sum, scan_in_order
 from outlay.operators.shaping import named
 from outlay.plans.details import attach_details
 from outlay.plans.published import published_contracts, with_known_contractor
+from outlay.registry import query
 from outlay.sources.tables import read_table
-from outlay.sources.workspace import checkpoint, checkpoint_measured, materialize
+from outlay.sources.workspace import checkpoint, checkpoint_measured
 
 AUDIT_INPUTS = (
     "contract_id",
@@ -31,12 +33,14 @@ AUDIT_INPUTS = (
 )
 # Added to the correlations' diagonal, so that constant or duplicated signals leave the matrix invertible.
 SHRINKAGE = 0.05
+# A signal that varies less than this is constant apart from rounding noise, which must not be magnified.
+MIN_SPREAD = 1e-6
 
 _SHOWN = ("contract_id", "region", "category", "contractor", "budget")
 
 
 def _signals() -> dict[str, Column]:
-    """Each signal is null where its inputs are missing. Logarithms and asinh keep one wild value from ruling a scale."""
+    """A signal is null where its inputs are missing. Logarithms and asinh keep one wild value from ruling a scale."""
     budget, paid, progress = F.col("budget"), F.col("amount_paid"), F.col("progress") / 100
     days = F.datediff("completion_date", "start_date")
     others_mean = F.try_divide(F.col("contractor_sum") - F.col("log_budget"), F.col("contractor_count") - 1)
@@ -61,45 +65,50 @@ def _with_peer_figures(contracts: DataFrame) -> DataFrame:
         .groupBy("contractor")
         .agg(F.sum("log_budget").alias("contractor_sum"), F.count("*").alias("contractor_count"))
     )
-    with_category = contracts.join(materialize(categories).rows, "category")
-    return with_category.join(materialize(contractors).rows, "contractor", "left")
+    return look_up(look_up(contracts, categories, ["category"]), contractors, ["contractor"])
 
 
-def score_contracts(contracts: DataFrame, details: DataFrame) -> DataFrame:
-    """Every contract with its ``score``, its ``audit_rank`` from 1 and the signal that adds most to the score."""
-    detailed = attach_details(contracts, details).select(*AUDIT_INPUTS, "approved_budget", "component_cost")
-    signals = {name: F.when(is_finite(signal), signal) for name, signal in _signals().items()}
+def _standard_scores(contracts: DataFrame, signals: dict[str, Column]) -> DataFrame:
+    """Each signal in standard deviations from its mean. One that is missing or not finite counts as ordinary."""
+    finite = {name: F.when(is_finite(signal), signal) for name, signal in signals.items()}
     described, moments = checkpoint_measured(
-        _with_peer_figures(detailed).select(*_SHOWN, *named(signals)),
-        **{f"mean_{name}": F.avg(name) for name in signals},
-        **{f"spread_{name}": F.stddev_pop(name) for name in signals},
+        contracts.select(*_SHOWN, *named(finite)),
+        **{f"mean_{name}": F.zeroifnull(F.avg(name)) for name in signals},
+        **{f"spread_{name}": F.greatest(F.stddev_pop(name), F.lit(MIN_SPREAD)) for name in signals},
     )
-    standard = described.withColumns(
-        {
-            name: F.zeroifnull((F.col(name) - (moments[f"mean_{name}"] or 0.0)) / max(moments[f"spread_{name}"] or 0.0, 1e-6))
-            for name in signals
-        }
+    return described.withColumns(
+        {name: F.zeroifnull((F.col(name) - moments[f"mean_{name}"]) / moments[f"spread_{name}"]) for name in signals}
     )
-    products = F.array(*[F.zeroifnull(F.avg(F.col(a) * F.col(b))) for a in signals for b in signals])
-    correlations = np.array(standard.agg(products).first()[0]).reshape(len(signals), -1)
-    precision = np.linalg.inv(correlations + SHRINKAGE * np.eye(len(signals)))
-
-    # The squared distance is the sum of these parts, one per signal.
-    parts = [
-        F.col(name) * sum(weight * F.col(other) for other, weight in zip(signals, weights, strict=True))
-        for name, weights in zip(signals, precision.tolist(), strict=True)
+
+
+def _distance_parts(standard: DataFrame, names: list[str]) -> list[Column]:
+    """One part per signal. Together they add up to the squared Mahalanobis distance."""
+    products = F.array(*[F.zeroifnull(F.avg(F.col(a) * F.col(b))) for a in names for b in names])
+    correlations = np.array(standard.agg(products).first()[0]).reshape(len(names), -1)
+    precision = np.linalg.inv(correlations + SHRINKAGE * np.eye(len(names)))
+    return [
+        F.col(name) * sum(weight * F.col(other) for other, weight in zip(names, weights, strict=True))
+        for name, weights in zip(names, precision.tolist(), strict=True)
     ]
-    score = F.round(F.sqrt(F.greatest(sum(F.col("parts")[i] for i in range(len(parts))), F.lit(0.0))), 6)
+
+
+def score_contracts(contracts: DataFrame, details: DataFrame) -> DataFrame:
+    """Every contract with its ``score``, its ``audit_rank`` from 1 and the signal that adds most to the score."""
+    detailed = attach_details(contracts, details).select(*AUDIT_INPUTS, "approved_budget", "component_cost")
+    signals = _signals()
+    standard = _standard_scores(_with_peer_figures(detailed), signals)
+    squared = sum(F.col("parts")[position] for position in range(len(signals)))
     largest = F.array_position("parts", F.array_max("parts")).cast("int")
-    scored = standard.withColumn("parts", F.array(*parts)).select(
-        *_SHOWN, score.alias("score"), F.element_at(F.lit(list(signals)), largest).alias("main_reason")
-    )
-    ranked = scan_in_order(
-        scored.withColumn("descending", -F.col("score")), [], ["descending", "contract_id"], audit_rank=running_sum(F.lit(1))
+    scored = standard.withColumn("parts", F.array(*_distance_parts(standard, list(signals)))).select(
+        *_SHOWN,
+        F.round(F.sqrt(F.greatest(squared, F.lit(0.0))), 6).alias("score"),
+        F.element_at(F.lit(list(signals)), largest).alias("main_reason"),
     )
-    return ranked.drop("descending")
+    descending = scored.withColumn("negated", -F.col("score"))
+    return scan_in_order(descending, [], ["negated", "contract_id"], audit_rank=running_sum(F.lit(1))).drop("negated")
 
 
+@query
 def unusual_contract_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contracts ranked for audit by how unusual their price, payments, progress, duration and contractor are."""
     contracts = published_contracts(spark, data_dir, *AUDIT_INPUTS)

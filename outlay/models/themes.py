@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from outlay.functions.numbers import ratio, sum_money
 from outlay.functions.text import words
+from outlay.models.features import Vocabulary
 from outlay.plans.published import published_contracts
 from outlay.plans.search import distinct_remarks
+from outlay.registry import query
 from outlay.sources.tables import read_table
 from outlay.sources.workspace import checkpoint, checkpoint_counted
 
@@ -88,9 +90,7 @@ def discover_themes(contracts: DataFrame, details: DataFrame) -> DataFrame:
     Themes are numbered from the most mentioned.
     """
     sentences, sentence_count = checkpoint_counted(_sentences(contracts, details))
-    frequencies = sentences.select(F.explode("terms").alias("term")).groupBy("term").count()
-    recurring = frequencies.where(F.col("count") >= max(2, MIN_WORD_SHARE * sentence_count))
-    vocabulary = [row.term for row in recurring.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    vocabulary = Vocabulary(VOCABULARY_SIZE, max(2, MIN_WORD_SHARE * sentence_count)).learn(sentences, "terms")
     if not vocabulary:
         return contracts.sparkSession.createDataFrame([], RESULT_SCHEMA)
 
@@ -112,6 +112,7 @@ def discover_themes(contracts: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+@query
 def remark_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes of the site remarks, such as rain or right of way, and the budget each affects per region."""
     contracts = published_contracts(spark, data_dir, "contract_id", "region", "budget")

@@ -3,7 +3,8 @@
 In each pass every node merges into the neighbour with the smallest hash, and the links are rewritten between the
 merged nodes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks by a
 constant factor per pass whatever its shape, so a chain of n nodes takes O(log n) passes and all passes together
-cost a small multiple of the first. A hub's links are reduced by partial aggregation and never gathered.
+cost a small multiple of the first. A hub's links are reduced by partial aggregation and never gathered. They are
+joined from storage, which lets adaptive execution split the hub's partition.
 """
 
 from __future__ import annotations
@@ -11,53 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.sources.workspace import checkpoint, materialize
+from outlay.operators.joins import broadcast_if_small, checkpoint_sized
+from outlay.sources.workspace import materialize
 
 # After choosing a neighbour, a node also follows that neighbour's choice, and so on, this many times.
 EXTRA_HOPS = 2
 
 
-def _merge_targets(links: DataFrame) -> DataFrame:
-    """(node, target) for every linked node. The hash of one long is one-to-one, so it serves as the new id."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    return ends.groupBy("node").agg(F.min(F.least(F.xxhash64("a"), F.xxhash64("b"))).alias("target"))
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """(node, target) for every linked node. A target is always a node of the same component."""
+    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    offers = links.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
+        F.least(hash_a, hash_b).alias("hash"),
+    )
+    choices = targets = offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
+    for _ in range(EXTRA_HOPS):
+        targets = _relabel(targets, "target", choices)
+    return targets
 
 
 def _relabel(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    """Replace the ids in ``column`` by those of the next pass. A node without links keeps to itself."""
-    lookup = targets.select(F.col("node").alias(column), F.col("target").alias("_target"))
-    moved = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_target", F.xxhash64(column)))
-    return moved.select(*rows.columns)
-
-
-def _follow(targets: DataFrame) -> DataFrame:
-    onward = targets.select(F.xxhash64("node").alias("target"), F.col("target").alias("_onward"))
-    for _ in range(EXTRA_HOPS):
-        targets = targets.join(onward, "target").select("node", F.col("_onward").alias("target"))
-    return targets
+    """Replace the nodes in ``column`` by their targets. A node without one keeps to itself."""
+    moved = rows.join(targets.toDF(column, "_target"), column, "left")
+    return moved.select(*[F.coalesce("_target", name).alias(name) if name == column else name for name in rows.columns])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of the undirected links (a, b) between two different bigint ids.
 
-    ``component`` is the smallest node that a chain of links leads to.
+    A component is named after one of its nodes, so a node without links can safely be named after itself.
     """
-    passes = []
+    passes: list[DataFrame] = []
     links, link_count = materialize(links.where(F.col("a") != F.col("b")).select("a", "b"))
     while link_count:
-        targets = _follow(materialize(_merge_targets(links)).rows)
+        targets, size = checkpoint_sized(_merge_targets(links, seed=len(passes)))
         passes.append(targets)
+        targets = broadcast_if_small(targets, size)
         merged = _relabel(_relabel(links, "a", targets), "b", targets).where(F.col("a") != F.col("b"))
         links, link_count = materialize(
             merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
-    if not passes:
-        return links.toDF("node", "component")
 
     # Composing from the last pass backwards keeps each join as small as the pass it belongs to.
-    roots = passes.pop()
+    roots = passes.pop() if passes else links
     while passes:
         roots = _relabel(passes.pop(), "target", roots)
-    roots = checkpoint(roots)
-    smallest = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return roots.join(smallest, "target").select("node", "component")
+    return materialize(roots.toDF("node", "component")).rows

@@ -1,22 +1,65 @@
-"""Join helpers."""
+"""Joins of many rows with one row per key, where a single key may hold a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from outlay.operators.shaping import top_level
+from outlay.sources.workspace import checkpoint, checkpoint_measured, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 
+_BYTES_PER_VALUE = 16
+
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a side of measured size for broadcast if it is small. A larger one is left to a shuffle join."""
     return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the other columns of ``lookup`` to the rows with equal keys, null matching null. Every row is kept."""
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    match data_type:
+        case StringType() | BinaryType():
+            contents = F.octet_length(value)
+        case ArrayType() | MapType() | StructType():
+            contents = F.octet_length(value.cast("string")) * 2
+        case _:
+            contents = F.lit(0)
+    return F.zeroifnull(contents).cast("bigint") + _BYTES_PER_VALUE
+
+
+def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and measure, in the same pass, about how many bytes a broadcast of them would take."""
+    row_bytes = sum(_value_bytes(top_level(field.name), field.dataType) for field in rows.schema)
+    stored, measured = checkpoint_measured(rows, size=F.sum(row_bytes))
+    return stored, measured["size"] or 0
+
+
+def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the other columns of ``lookup`` to the rows with equal keys, null matching null."""
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, "left").drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`attach` a ``lookup`` that has one row per key, without ever sending a hot key's rows to one task.
+
+    A lookup that measures small is broadcast whole. Of a larger one, only the rows for the most frequent keys are,
+    as many as there are shuffle partitions. No other key can then fill more than an average partition, and those are
+    joined by shuffle. That reads ``rows`` more than once, so they should be stored.
+    """
+    lookup, size = checkpoint_sized(lookup)
+    if size <= BROADCAST_BYTES:
+        return attach(rows, F.broadcast(lookup), keys, how)
+
+    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    most_frequent = frequencies.orderBy(F.desc("_rows"), *keys).limit(shuffle_partitions(rows.sparkSession))
+    hot_keys = F.broadcast(checkpoint(most_frequent.select(*keys)))
+    hot_lookup = F.broadcast(attach(lookup, hot_keys, keys, "left_semi"))
+    hot = attach(attach(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
+    return hot.unionByName(attach(attach(rows, hot_keys, keys, "left_anti"), lookup, keys, how))

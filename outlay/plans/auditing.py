@@ -11,6 +11,7 @@ from outlay.operators import profiling
 from outlay.operators.shaping import side_by_side, stack
 from outlay.plans.landing import raw_candidates
 from outlay.plans.publishing import lay_out_csv_export
+from outlay.registry import query
 from outlay.schemas import RAW_CONTRACTS
 from outlay.sources import csv
 from outlay.sources.tables import choose_source, is_csv, read_table, scan_parquet
@@ -51,12 +52,14 @@ def audit_tables(tables: Mapping[str, DataFrame], key: str = BUSINESS_KEY) -> Da
     return stack(profiling.audit(table, key).withColumn("table_name", F.lit(name)) for name, table in tables.items())
 
 
+@query
 def audit_raw_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Types and missing values per raw column, with the table's repeated rows and keys."""
     report = audit_source(spark, data_dir)
     return report.select("column_name", "column_type", *_MISSING, "null_pct", "total_rows", *_DUPLICATES)
 
 
+@query
 def audit_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the folder's CSV export, with types inferred from all of its records."""
     path, rejected = lay_out_csv_export(spark, data_dir)
@@ -65,17 +68,20 @@ def audit_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("column_name", "column_type", *_MISSING, "total_rows", skipped, *_DUPLICATES)
 
 
+@query
 def audit_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same audit of five other tables, which hold lists, structs, timestamps and long texts."""
     report = audit_tables({name: read_table(spark, data_dir, name) for name in SIDE_TABLES})
     return report.select("table_name", "column_name", "column_position", *_MISSING, "total_rows", *_DUPLICATES)
 
 
+@query
 def raw_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the raw columns that have nulls or blanks: the part of the audit that needs no shuffle of rows."""
     return profiling.profile_missing(read_table(spark, data_dir, "raw_contracts"))
 
 
+@query
 def raw_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the raw table's rows, and its distinct and surplus rows and keys."""
     raw = read_table(spark, data_dir, "raw_contracts")
@@ -86,6 +92,7 @@ def raw_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each raw column has, from one pass without a shuffle of rows."""
     return profiling.estimate_cardinalities(read_table(spark, data_dir, "raw_contracts"))

@@ -26,8 +26,9 @@ from outlay.functions.numbers import (
 from outlay.functions.text import blank_to_null, canonical_label, fill_label, is_missing, strip_suffix, trim_spaces
 from outlay.operators.ranking import dedup_latest
 from outlay.operators.shaping import filter_positive, filter_valid_key, flatten_rename
+from outlay.registry import query
 from outlay.schemas import ENVELOPE, LOCATION, PUBLISHED, RAW_CONTRACTS, UNKNOWN, UNKNOWN_CONTRACTOR, UNKNOWN_LABEL
-from outlay.sources.tables import read_table
+from outlay.sources.tables import read_table, spread_if_unsplittable
 
 # Where each cleaned column comes from in a raw record.
 RAW_SOURCES = {
@@ -55,11 +56,16 @@ OFFICE_SUFFIX = "DEO"
 PROGRESS_DECIMALS = 2
 
 
+def require_contract_columns(source: DataFrame) -> None:
+    """Raise unless the source has every column of a raw contract, in whatever case."""
+    if absent := [name for name in RAW_CONTRACTS.names if name not in map(str.lower, source.columns)]:
+        raise ValueError(f"the source lacks the contract columns {absent}")
+
+
 def conform(source: DataFrame) -> DataFrame:
     """Bring a source to the raw layout: names match without case, and a location may be JSON text, as in CSV."""
+    require_contract_columns(source)
     types = {field.name.lower(): field.dataType for field in source.schema}
-    if absent := [name for name in RAW_CONTRACTS.names if name not in types]:
-        raise ValueError(f"the source lacks the contract columns {absent}")
 
     def conformed(field: StructField) -> Column:
         value = F.col(field.name)
@@ -153,11 +159,18 @@ def distinct_reports(updates: DataFrame, *columns: str) -> DataFrame:
     return valid_reports(updates).select("update_id", *columns).distinct()
 
 
+def raw_for_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder's raw contracts, laid out so that all cores can share in strict cleaning."""
+    return spread_if_unsplittable(read_table(spark, data_dir, "raw_contracts"))
+
+
+@query
 def clean_light_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lightly cleaned rows that the summary tables count, repeats included."""
     return clean_light(read_table(spark, data_dir, "raw_contracts"))
 
 
+@query
 def clean_strict_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the rows that publishing would write, without running the gates or writing anything."""
-    return clean_strict(read_table(spark, data_dir, "raw_contracts"))
+    return clean_strict(raw_for_cleaning(spark, data_dir))

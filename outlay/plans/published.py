@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.plans.cleaning import clean_strict
+from outlay.plans.cleaning import clean_strict, raw_for_cleaning
 from outlay.schemas import PUBLISHED, UNKNOWN_CONTRACTOR
 from outlay.sources import files
-from outlay.sources.tables import dataset_path, read_table, scan_parquet, write_dataset
+from outlay.sources.tables import dataset_path, scan_parquet, write_dataset
 from outlay.sources.workspace import scratch_folder
 
 PUBLISHED_DATASET = "cleaned_dataset"
@@ -34,7 +34,7 @@ def published_contracts(spark: SparkSession, data_dir: str, *columns: str) -> Da
     """The named columns of the published contracts; all of them if none is named."""
     if is_published(spark, data_dir):
         return open_published(spark, data_dir).select(*(columns or PUBLISHED.names))
-    return clean_strict(read_table(spark, data_dir, "raw_contracts"), columns)
+    return clean_strict(raw_for_cleaning(spark, data_dir), columns)
 
 
 def published_files(spark: SparkSession, data_dir: str) -> DataFrame:

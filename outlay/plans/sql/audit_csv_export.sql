@@ -1,9 +1,11 @@
 WITH csv_fields AS ({csv_fields})
 SELECT column_name,
     CASE
-        WHEN bool_and(cell ~ '[+-]?\d+' AND try_cast(cell AS BIGINT) IS NOT NULL) FILTER (cell IS NOT NULL) THEN 'bigint'
-        WHEN bool_and(cell ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
-        WHEN bool_and(cell ~ '\d{4}-\d\d-\d\d' AND try_cast(cell AS DATE) IS NOT NULL) FILTER (cell IS NOT NULL) THEN 'date'
+        WHEN bool_and(regexp_full_match(cell, '[+-]?\d+')) AND count(try_cast(cell AS BIGINT)) = count(cell)
+            THEN 'bigint'
+        WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+        WHEN bool_and(regexp_full_match(cell, '\d{4}-\d\d-\d\d')) AND count(try_cast(cell AS DATE)) = count(cell)
+            THEN 'date'
         ELSE 'string'
     END AS column_type,
     count(*) - count(cell) AS null_count,

@@ -1,8 +1,10 @@
 WITH published AS ({published}), boundaries AS ({boundaries}), standardize_place_labels AS ({standardize_place_labels}),
 figures AS (
-    SELECT feature_id, prov, count(contract_id) AS project_count, ifnull(sum(budget), 0)::DECIMAL(28, 2) AS total_budget,
+    SELECT feature_id, prov, count(contract_id) AS project_count,
+        ifnull(sum(budget), 0)::DECIMAL(28, 2) AS total_budget,
         avg(progress) AS avg_progress
-    FROM boundaries LEFT JOIN (published JOIN standardize_place_labels USING (region, province)) ON standard_province = prov
+    FROM boundaries LEFT JOIN (published JOIN standardize_place_labels USING (region, province))
+        ON standard_province = prov
     GROUP BY ALL
 ), shaded AS (
     FROM figures WHERE project_count > 0

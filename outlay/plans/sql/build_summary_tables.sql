@@ -1,6 +1,7 @@
 WITH light AS ({clean_light_contracts}),
 exact AS (
-    SELECT * REPLACE (budget::VARCHAR::DECIMAL(28, 6) AS budget, progress::VARCHAR::DECIMAL(28, 6) AS progress) FROM light
+    SELECT * REPLACE (budget::VARCHAR::DECIMAL(28, 6) AS budget, progress::VARCHAR::DECIMAL(28, 6) AS progress)
+    FROM light
 ), labelled AS (
     SELECT 'by_category' AS summary, ifnull(category, 'Unknown') AS label, budget, progress FROM exact
     UNION ALL SELECT 'by_region', ifnull(region, 'Unknown'), budget, NULL FROM exact
@@ -16,7 +17,9 @@ exact AS (
 SELECT summary, label,
     (row_number() OVER (
         PARTITION BY summary
-        ORDER BY CASE summary WHEN 'by_year' THEN label::DOUBLE WHEN 'by_status' THEN -project_count ELSE -total_budget END, label
+        ORDER BY CASE summary
+            WHEN 'by_year' THEN label::DOUBLE WHEN 'by_status' THEN -project_count ELSE -total_budget
+        END, label
     ))::INTEGER AS sort_position,
     project_count, total_budget,
     sign(millionths) * ((abs(millionths) + 50000 * n) // (100000 * n)) / 10 AS avg_progress

@@ -1,6 +1,7 @@
 WITH awarded AS ({awarded}),
 members AS (
-    SELECT *, min(infra_year) OVER (PARTITION BY contractor) AS cohort_year FROM awarded WHERE infra_year BETWEEN 2016 AND 2025
+    SELECT *, min(infra_year) OVER (PARTITION BY contractor) AS cohort_year
+    FROM awarded WHERE infra_year BETWEEN 2016 AND 2025
 ), cohorts AS (
     SELECT cohort_year, count(DISTINCT contractor) AS cohort_size FROM members GROUP BY cohort_year
 )

@@ -1,5 +1,2 @@
-WITH filters AS (
-    SELECT 0 AS filter_id, 'global' AS filter_scope, 'All' AS region, 'All' AS category,
-        0 AS budget_min, 0 AS budget_max, 0 AS progress_min, 0 AS progress_max, NULL::DATE AS date_from
-)
+WITH filters AS (SELECT 0 AS filter_id), selected_contracts AS (SELECT 0 AS filter_id, * FROM ({published}))
 SELECT * EXCLUDE (filter_id) FROM ({panels})

@@ -5,8 +5,9 @@ candidates AS (
 ), observations AS (
     FROM (
         SELECT candidate,
-            count(one) - count(COLUMNS('^(contract_id|category|status|region|province|contractor|budget|amount_paid|progress)$'))
-                AS 'not_null_\1',
+            count(one) - count(
+                COLUMNS('^(contract_id|category|status|region|province|contractor|budget|amount_paid|progress)$')
+            ) AS 'not_null_\1',
             min(budget) AS positive_budget,
             count(one) - count(DISTINCT contract_id) AS unique_key,
             count(one) AS row_bounds

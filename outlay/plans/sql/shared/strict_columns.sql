@@ -21,7 +21,8 @@ SELECT
     latitude, longitude
 FROM (
     SELECT *,
-        trim(if(location.province LIKE '%DEO', rtrim(location.province[:-4], E' \t\n\f\r'), location.province)) AS office,
+        trim(if(location.province LIKE '%DEO', rtrim(location.province[:-4], E' \t\n\f\r'),
+            location.province)) AS office,
         try_cast(infrayear AS INTEGER) AS written_year
     FROM raw_records
 )

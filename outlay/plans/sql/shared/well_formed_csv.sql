@@ -8,6 +8,9 @@ SELECT NULL AS update_id, NULL AS reported_at, NULL AS published_at, * REPLACE (
     try(struct_pack(region := location ->> 'region', province := location ->> 'province')) AS location
 )
 FROM csv_fields
-WHERE len([n FOR n IN [budget, amountpaid, progress, latitude, longitude] IF n !~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?']) = 0
+WHERE len([
+        n FOR n IN [budget, amountpaid, progress, latitude, longitude]
+        IF NOT regexp_full_match(n, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    ]) = 0
     AND len([d FOR d IN [startdate, completiondate] IF d <> ifnull(try_cast(d AS DATE)::VARCHAR, '')]) = 0
     AND (location IS NULL OR (json_valid(location) AND regexp_matches(location, '^\s*\{')))

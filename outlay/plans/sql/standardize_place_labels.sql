@@ -4,7 +4,9 @@ folded AS (
     FROM (SELECT unnest([region, province]) AS label FROM published UNION SELECT unnest([region, prov]) FROM boundaries)
 ), standard AS (
     SELECT kind, fold, first(label ORDER BY features DESC, label) AS spelling
-    FROM (SELECT kind, label, count(*) AS features FROM boundaries UNPIVOT (label FOR kind IN (region, prov)) GROUP BY ALL)
+    FROM (
+        SELECT kind, label, count(*) AS features FROM boundaries UNPIVOT (label FOR kind IN (region, prov)) GROUP BY ALL
+    )
     JOIN folded USING (label)
     GROUP BY ALL
 )

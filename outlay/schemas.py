@@ -82,6 +82,8 @@ PUBLISHED = record(
 ENVELOPE = record(update_id=LongType(), reported_at=TimestampNTZType(), published_at=TimestampNTZType())
 CONTRACT_UPDATES = StructType(ENVELOPE.fields + RAW_CONTRACTS.fields)
 REPORTS = StructType(ENVELOPE.fields + PUBLISHED.fields)
+# A contract's reports count in the order in which they were made, however late they were published.
+REPORT_ORDER = ("reported_at", "update_id")
 
 SOURCE_TABLES = {
     "raw_contracts": RAW_CONTRACTS,

@@ -31,7 +31,7 @@ class BatchTable:
     Reading takes the newest state with the changes after it and applies ``combine``, for instance "latest row per
     key" or "sum per key". A folder counts only once it has its commit marker, so readers never see half a batch,
     and writing a committed version again does nothing, so a batch replayed after a stop counts once. After
-    ``compact_after`` sets of changes a new state is written. Older folders stay for readers that still use them.
+    :data:`COMPACT_AFTER` sets of changes a new state is written. Older folders stay for readers still using them.
     """
 
     def __init__(
@@ -40,13 +40,11 @@ class BatchTable:
         folder: str,
         schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = COMPACT_AFTER,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.combine = combine
-        self.compact_after = compact_after
 
     def _committed(self, before: int | None = None) -> list[_Part]:
         """The newest committed state and the committed changes after it, newest first."""
@@ -76,9 +74,10 @@ class BatchTable:
         """The newest committed version; None for a table that was never written."""
         return max((part.version for part in self._committed()), default=None)
 
-    def stored_rows(self, before: int | None = None) -> DataFrame:
-        """The rows as stored, not yet combined, so that a caller can narrow them to some keys first."""
-        return self.spark.read.schema(self.schema).parquet(*[part.path for part in self._committed(before)])
+    def stored_rows(self, before: int | None = None, after: int = -1) -> DataFrame:
+        """The rows stored between two versions, not yet combined, so that a caller can narrow them down first."""
+        paths = [part.path for part in self._committed(before) if part.version > after]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version."""
@@ -88,7 +87,7 @@ class BatchTable:
     def append(self, version: int, changes: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
         """Add a version's changes. ``check`` sees them as written, and keeps them invisible by raising."""
         self._write(_CHANGES, version, changes, check)
-        if self.combine and len(self._committed(before=version + 1)) > self.compact_after:
+        if self.combine and len(self._committed(before=version + 1)) > COMPACT_AFTER:
             self.replace(version, self.read(before=version + 1))
 
     def replace(self, version: int, state: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:

@@ -1,4 +1,4 @@
-"""CSV files: headed, comma-separated, with double-quoted fields that may hold commas, quotes and line breaks.
+"""CSV files with a header, whose double-quoted fields may hold delimiters, quotes and line breaks.
 
 Fields are first read as text and typed afterwards, because Spark's own conversion is too forgiving for an audit:
 it takes ``1d`` and ``NaN`` for numbers and ``2023-1-5`` for a date. A file with line breaks inside its fields cannot
@@ -7,6 +7,7 @@ be split, so a large export should arrive as many files.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,13 @@ from outlay.operators.shaping import top_level
 
 # White space is kept, and an empty field is null whether it is quoted or not.
 DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+DELIMITERS = (",", ";", "\t", "|")
 # Holds the text of a record with the wrong number of fields, and null for every other.
 RAGGED_TEXT = "_ragged_text"
 # The types that a column can be inferred to have, in order of preference. Text is the last resort.
 INFERRED_TYPES = (LongType(), DoubleType(), DateType())
 
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -43,11 +46,22 @@ def write_records(records: DataFrame, text: str, header: Sequence[str], folder:
     return records.where(~fits_a_file)
 
 
+def _detect_delimiter(spark: SparkSession, path: str) -> str:
+    """The one of :data:`DELIMITERS` that the header uses most, outside quotes."""
+    first_line = spark.read.text(path).first()
+    header = re.sub(r'"[^"]*"', "", first_line.value) if first_line else ""
+    return max(DELIMITERS, key=header.count)
+
+
 def scan_fields(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read every field as text, plus :data:`RAGGED_TEXT`. Without ``names`` the header supplies them."""
-    names = names or spark.read.options(**DIALECT).csv(path).columns
+    """Read every field as text, plus :data:`RAGGED_TEXT`.
+
+    The header supplies the column names and the delimiter. Given ``names``, it is skipped and commas are assumed.
+    """
+    dialect = DIALECT if names else {**DIALECT, "sep": _detect_delimiter(spark, path)}
+    names = names or [name.removeprefix(_BYTE_ORDER_MARK) for name in spark.read.options(**dialect).csv(path).columns]
     schema = StructType([StructField(name, StringType()) for name in [*names, RAGGED_TEXT]])
-    return spark.read.options(**DIALECT, columnNameOfCorruptRecord=RAGGED_TEXT).schema(schema).csv(path)
+    return spark.read.options(**dialect, columnNameOfCorruptRecord=RAGGED_TEXT).schema(schema).csv(path)
 
 
 def whole_records(fields: DataFrame) -> DataFrame:
@@ -86,14 +100,15 @@ def _typed(records: DataFrame, schema: StructType) -> DataFrame:
     return records.select(*[parse_field(top_level(field.name), field.dataType).alias(field.name) for field in schema])
 
 
-def _record_text(names: Sequence[str]) -> Column:
-    """The fields written as one CSV record again."""
+def _record_text(fields: DataFrame) -> Column:
+    """A record of :func:`scan_fields` as CSV text again."""
 
     def quoted(text: Column) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike(r'(?U)[",\r\n]|\A\s|\s\z'), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
-    return F.concat_ws(",", *[quoted(top_level(name)) for name in names])
+    values = [quoted(top_level(name)) for name in fields.columns if name != RAGGED_TEXT]
+    return F.coalesce(RAGGED_TEXT, F.concat_ws(",", *values))
 
 
 def split_malformed(fields: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -102,20 +117,18 @@ def split_malformed(fields: DataFrame, schema: StructType) -> tuple[DataFrame, D
     reason = F.when(F.col(RAGGED_TEXT).isNotNull(), "wrong number of fields").otherwise(
         F.concat(F.lit("unreadable "), F.nullif(misfits, F.lit("")))
     )
-    malformed = fields.where(reason.isNotNull()).select(
-        F.coalesce(RAGGED_TEXT, _record_text(schema.names)).alias("csv_text"), reason.alias("reason")
-    )
+    malformed = fields.where(reason.isNotNull()).select(_record_text(fields).alias("csv_text"), reason.alias("reason"))
     return _typed(fields.where(reason.isNull()), schema), malformed
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a declared schema, or with types inferred from all records.
+    """Read the columns that ``schema`` declares, by their header names, or all with types inferred from all records.
 
     A malformed record fails the read, so that none is lost unnoticed; :func:`split_malformed` sets them aside instead.
     """
-    fields = scan_fields(spark, path, schema.names if schema else None)
+    fields = scan_fields(spark, path)
     misfits = [_is_misfit(field.name, field.dataType) for field in schema or ()]
     malformed = F.array_contains(F.array(F.col(RAGGED_TEXT).isNotNull(), *misfits), True)
     schema = schema or infer_schema(whole_records(fields))
-    complaint = F.concat(F.lit("malformed CSV record: "), F.coalesce(RAGGED_TEXT, _record_text(schema.names)))
+    complaint = F.concat(F.lit("malformed CSV record: "), _record_text(fields))
     return _typed(fields.where(F.assert_true(~malformed, complaint).isNull()), schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -27,8 +29,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, dataset: str) -> bool:
-    """Whether Spark finished writing the dataset. A folder without the marker was left by a stopped job."""
-    return exists(spark, join(dataset, SUCCESS_MARKER))
+    """Whether a dataset is a single file, or a folder that Spark finished. A stopped job leaves no marker."""
+    file_system, location = _locate(spark, dataset)
+    return file_system.isFile(location) or exists(spark, join(dataset, SUCCESS_MARKER))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -45,6 +48,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
+    """The number of rows in each row group of a Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, unquote(uri))
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return [group.getRowCount() for group in reader.getRowGroups()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

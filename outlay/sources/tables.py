@@ -12,6 +12,10 @@ from outlay.schemas import SOURCE_TABLES
 from outlay.sources import files
 from outlay.sources.csv import scan_csv
 
+# A scan is spread out if it has at least this many cores for each row group, and a group of at least this many rows.
+CORES_PER_ROW_GROUP = 4
+LARGE_ROW_GROUP = 50_000
+
 
 def dataset_path(folder: str, name: str) -> str:
     """Where the dataset called ``name`` lies in a folder."""
@@ -28,6 +32,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_parquet(spark, dataset_path(data_dir, name), SOURCE_TABLES.get(name))
 
 
+def spread_if_unsplittable(scan: DataFrame) -> DataFrame:
+    """Deal a Parquet scan's rows out to all cores if its layout would leave most of them idle.
+
+    A row group is read by one task, and single-machine exporters write whole files as one or two groups. Costly work
+    on each row then goes faster after a shuffle. A source with enough files or groups is returned as it is.
+    """
+    spark, sources = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    too_few = cores // CORES_PER_ROW_GROUP
+    if len(sources) > too_few:
+        return scan
+    groups = [size for source in sources for size in files.row_group_sizes(spark, source)]
+    if len(groups) > too_few or max(groups, default=0) < LARGE_ROW_GROUP:
+        return scan
+    return scan.repartition(cores, scan.metadataColumn("_metadata")["row_index"]).select(*scan.columns)
+
+
 def is_csv(path: str) -> bool:
     """A path ending in .csv, in any case, is CSV; any other is Parquet."""
     return path.rstrip("/").lower().endswith(".csv")

@@ -46,6 +46,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty, shared folder that lasts as long as the application."""
     folder = files.join(shared_folder(spark), f"outlay-{purpose}-{uuid.uuid4().hex}")

@@ -7,25 +7,26 @@ that lets any arrival order and any cut into batches end in the same result.
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from outlay.session import temporary_settings
 from outlay.sources import files
 from outlay.sources.batch_table import BatchTable
 from outlay.sources.tables import read_table, scan_parquet
-from outlay.sources.workspace import cached, scratch_folder
+from outlay.sources.workspace import cached, scratch_folder, shuffle_partitions
 
 # The version under which a job stores what it starts from. Batch n becomes version n + 1.
 STARTING_VERSION = 0
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 MIN_REPLAY_FILE_ROWS = 20_000
+ROWS_PER_STATE_PARTITION = 250_000
 
 # State grows with the feed, so unless the session says otherwise it is kept on disk instead of the JVM's heap.
 STATE_SETTINGS = {
@@ -34,34 +35,31 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Held while a query starts, so that jobs started from several threads do not restore each other's settings.
+_STARTING = threading.Lock()
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def file_stream(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of batches of bounded size."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(table: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Lay a stored table out as files in a new ``folder`` and stream them in about ``batches`` batches."""
+def replay(table: DataFrame, row_count: int, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Lay a stored table of ``row_count`` rows out as files in a new ``folder``; stream them in about ``batches``."""
     spark = table.sparkSession
-    batch_rows = math.ceil(table.count() / batches)
+    batch_rows = math.ceil(row_count / batches)
     file_rows = min(batch_rows, max(MIN_REPLAY_FILE_ROWS, batch_rows // spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     file_count = len(scan_parquet(spark, folder, table.schema).inputFiles())
     return file_stream(spark, folder, table.schema, max(1, math.ceil(file_count / batches)))
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    open_settings = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """What the session should say while a query starts and copies its settings."""
+    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    return settings | {"spark.sql.shuffle.partitions": str(partitions or shuffle_partitions(spark))}
 
 
 class StreamJob(ABC):
@@ -107,21 +105,30 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             self.store(batch, batch_id + 1)
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the query with one of Spark's triggers, such as ``processingTime="1 minute"``."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start the query. It runs a batch ``every`` interval, such as "1 minute", or else stops once caught up.
+
+        The first start fixes the number of state ``partitions`` for good; by default it is the session's.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
-        writer = writer.option("checkpointLocation", files.join(self.folder, "checkpoint"))
-        with _state_on_disk(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).trigger(**trigger)
+        with _STARTING, temporary_settings(self.spark, _state_settings(self.spark, partitions)):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived so far, then stop and return the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()
 
     @classmethod
     def backfill(cls, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Run a fresh job over a data folder's stored source table, replayed as a stream."""
-        folder = scratch_folder(spark, "stream")
-        stream = replay(read_table(spark, data_dir, cls.source_table), files.join(folder, "arrivals"))
-        return cls.from_data_dir(spark, folder, data_dir).catch_up(stream)
+        """Run a fresh job over a data folder's stored source table, replayed as a stream.
+
+        Spark cannot merge state partitions that turn out small, so their number is chosen from the table's size.
+        """
+        folder, table = scratch_folder(spark, "stream"), read_table(spark, data_dir, cls.source_table)
+        row_count = table.count()
+        wanted = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_STATE_PARTITION)
+        stream = replay(table, row_count, files.join(folder, "arrivals"))
+        return cls.from_data_dir(spark, folder, data_dir).catch_up(stream, min(wanted, shuffle_partitions(spark)))

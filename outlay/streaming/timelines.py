@@ -7,13 +7,14 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from outlay.operators.joins import look_up
 from outlay.operators.ordered import previous_row, scan_in_order
 from outlay.operators.ranking import first_per_group
 from outlay.operators.shaping import stack
 from outlay.plans.cleaning import valid_reports
-from outlay.plans.history import REPORT_ORDER
-from outlay.schemas import COMPLETED, TERMINATED, UNKNOWN_LABEL
-from outlay.sources.workspace import materialize
+from outlay.registry import query
+from outlay.schemas import COMPLETED, REPORT_ORDER, TERMINATED, UNKNOWN_LABEL
+from outlay.sources.workspace import checkpoint
 from outlay.streaming.job import StreamJob
 
 STALLED_AFTER = datetime.timedelta(days=60)
@@ -28,6 +29,17 @@ def _standing_runs(runs: DataFrame) -> DataFrame:
     return newest.where(~F.col("withdrawn"))
 
 
+def _is_reopened() -> Column:
+    return F.col("reported_at") >= F.col("since")
+
+
+def _run_starts(reports: DataFrame) -> DataFrame:
+    """The reports that start a run of their contract's status, each with the start of the run ``before``."""
+    compared = scan_in_order(reports, ["contract_id"], REPORT_ORDER, before=previous_row("status"))
+    starts = compared.where(~F.col("before.status").eqNullSafe(F.col("status"))).drop("before")
+    return scan_in_order(starts, ["contract_id"], REPORT_ORDER, before=previous_row("status", "reported_at"))
+
+
 class StatusChanges(StreamJob):
     """Records the report that starts each run of a contract's status, and corrects them when late reports arrive.
 
@@ -36,38 +48,33 @@ class StatusChanges(StreamJob):
     """
 
     _REPORT = "contract_id string, reported_at timestamp_ntz, update_id bigint, status string"
+    _RUN = f"{_REPORT}, before struct<status: string, reported_at: timestamp_ntz>"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.reports = self.table("reports", f"{self._REPORT}, reported_on date")
-        self.runs = self.table(
-            "runs",
-            f"{self._REPORT}, before struct<status: string, reported_at: timestamp_ntz>, version int, withdrawn boolean",
-            _standing_runs,
-        )
+        self.runs = self.table("runs", f"{self._RUN}, version int, withdrawn boolean", _standing_runs)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = valid_reports(stream).where(F.col("status") != UNKNOWN_LABEL)
         return reports.select("contract_id", *REPORT_ORDER, "status")
 
+    def _reports_since(self, reopened: DataFrame, version: int) -> DataFrame:
+        """The stored reports of the ``reopened`` contracts from their ``since`` on, each once."""
+        # Parquet statistics on the date let the scan skip everything from before the batch's first day.
+        first_day = reopened.agg(F.min("since").cast("date")).first()[0]
+        recent = self.reports.read(before=version + 1).where(F.col("reported_on") >= first_day).drop("reported_on")
+        return look_up(recent, reopened, ["contract_id"], "inner").where(_is_reopened()).distinct()
+
     def store(self, batch: DataFrame, version: int) -> None:
-        # Parquet statistics on the date let later batches skip the reports from before their earliest one.
         self.reports.append(version, batch.withColumn("reported_on", F.col("reported_at").cast("date")))
-        reopened = materialize(batch.groupBy("contract_id").agg(F.min("reported_at").alias("since"))).rows
-        first_day = reopened.agg(F.min("since").cast("date")).scalar()
-        is_reopened = F.col("reported_at") >= F.col("since")
-
-        recent = self.reports.read(before=version + 1).where(F.col("reported_on") >= first_day)
-        tail = recent.join(reopened, "contract_id").where(is_reopened).select(*batch.columns, "since").distinct()
-        runs = _standing_runs(self.runs.stored_rows(before=version).join(reopened, "contract_id"))
-        last_standing = first_per_group(runs.where(~is_reopened), ["contract_id"], [F.desc(n) for n in REPORT_ORDER])
-
-        timeline = tail.unionByName(last_standing.select(*tail.columns))
-        compared = scan_in_order(timeline, ["contract_id"], REPORT_ORDER, before=previous_row("status"))
-        starts = compared.where(~F.col("before.status").eqNullSafe(F.col("status"))).drop("before")
-        linked = scan_in_order(starts, ["contract_id"], REPORT_ORDER, before=previous_row("status", "reported_at"))
-        corrections = stack([linked.withColumn("withdrawn", F.lit(False)), runs.withColumn("withdrawn", F.lit(True))])
-        self.runs.append(version, corrections.where(is_reopened).drop("since").withColumn("version", F.lit(version)))
+        reopened = checkpoint(batch.groupBy("contract_id").agg(F.min("reported_at").alias("since")))
+        reports = self._reports_since(reopened, version)
+        runs = _standing_runs(look_up(self.runs.stored_rows(before=version), reopened, ["contract_id"], "inner"))
+        last_standing = first_per_group(runs.where(~_is_reopened()), ["contract_id"], [*map(F.desc, REPORT_ORDER)])
+        redrawn = _run_starts(reports.unionByName(last_standing.select(*reports.columns)))
+        corrections = stack([redrawn.withColumn("withdrawn", F.lit(False)), runs.withColumn("withdrawn", F.lit(True))])
+        self.runs.append(version, corrections.where(_is_reopened()).drop("since").withColumn("version", F.lit(version)))
 
     def result(self) -> DataFrame:
         changes = self.runs.read().where(F.col("before").isNotNull())
@@ -226,21 +233,25 @@ class WeeklyActivity(StreamJob):
         return self.periods.read()
 
 
+@query
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a contract's status in the feed, and since when the earlier status held."""
     return StatusChanges.backfill(spark, data_dir)
 
 
+@query
 def stream_stalled_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished contracts that have made no progress, or sent no report, for 60 days."""
     return StalledContracts.backfill(spark, data_dir)
 
 
+@query
 def stream_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's spells of regular reporting, which expose the lapses between them."""
     return ReportingSpells.backfill(spark, data_dir)
 
 
+@query
 def stream_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting activity per region over rolling seven-day periods, with very late reports counted apart."""
     return WeeklyActivity.backfill(spark, data_dir)
