@@ -21,7 +21,7 @@ from outlay.plans.releases import Releases
 from outlay.plans.selections import GLOBAL, LOCAL, Selection
 from outlay.schemas import SOURCE_TABLES
 from outlay.session import create_session
-from outlay.sources.tables import dataset_path, read_table, scan_parquet, scan_source, write_dataset
+from outlay.sources.tables import dataset_path, read_table, scan_parquet, scan_source
 from outlay.streaming.job import file_stream
 
 log = logging.getLogger(__name__)
@@ -136,7 +136,7 @@ def _add_command(commands: Commands, name: str, run: Command, has_result: bool =
     options.set_defaults(run=run)
     options.add_argument("--data-dir", default="data", help="the folder of the raw and published tables")
     if has_result:
-        options.add_argument("--output", help="write the whole result to this Parquet dataset")
+        options.add_argument("--output", help="write the whole result to this new Parquet dataset")
         options.add_argument("--rows", type=int, default=100, help="without --output, print this many rows")
     return options
 
@@ -217,7 +217,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = options.run(spark, options)
         if result is not None and options.output:
-            write_dataset(result, options.output)
+            result.write.parquet(options.output)
         elif result is not None:
             result.show(options.rows, truncate=False)
     except JOB_FAILURES as failure:

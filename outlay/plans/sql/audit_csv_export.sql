@@ -8,11 +8,14 @@ SELECT column_name,
             THEN 'date'
         ELSE 'string'
     END AS column_type,
-    count(*) - count(cell) AS null_count,
+    count(one) - count(cell) AS null_count,
     count(*) FILTER (trim(cell) = '') AS blank_count,
-    count(*) AS total_rows,
-    (SELECT count(*) FROM csv_records) - count(*) AS skipped_records,
-    count(*) - (SELECT count(DISTINCT csv_fields) FROM csv_fields) AS duplicate_rows,
-    count(*) - (SELECT count(DISTINCT row(contractid)) FROM csv_fields) AS duplicate_keys
-FROM csv_fields UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    count(one) AS total_rows,
+    (SELECT count(*) FROM csv_records) - count(one) AS skipped_records,
+    count(one) - (SELECT count(DISTINCT csv_fields) FROM csv_fields) AS duplicate_rows,
+    count(one) - (SELECT count(DISTINCT row(contractid)) FROM csv_fields) AS duplicate_keys
+FROM (SELECT column_name FROM (DESCRIBE raw_contracts))
+LEFT JOIN (
+    SELECT *, 1 AS one FROM csv_fields UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+) USING (column_name)
 GROUP BY column_name

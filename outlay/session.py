@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING_SETTINGS = threading.Lock()
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` it runs wherever ``spark-submit`` says."""
@@ -28,15 +31,12 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the session for the length of a block."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply settings to the session for a brief block. Threads take turns, so none restores another's settings."""
+    with _CHANGING_SETTINGS, ExitStack() as undo:
         for key, value in settings.items():
+            if (earlier := spark.conf.get(key, None)) is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, earlier)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

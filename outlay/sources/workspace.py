@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.session import temporary_settings
 from outlay.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -92,7 +93,9 @@ def materialize(rows: DataFrame) -> Stored:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Without this setting a cached shuffle keeps all its partitions, however small, and each becomes a file.
+    with temporary_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

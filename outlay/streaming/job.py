@@ -7,7 +7,6 @@ that lets any arrival order and any cut into batches end in the same result.
 from __future__ import annotations
 
 import math
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -20,6 +19,7 @@ from outlay.sources import files
 from outlay.sources.batch_table import BatchTable
 from outlay.sources.tables import read_table, scan_parquet
 from outlay.sources.workspace import cached, scratch_folder, shuffle_partitions
+from outlay.streaming.copies import collapse_copies, with_running_counts
 
 # The version under which a job stores what it starts from. Batch n becomes version n + 1.
 STARTING_VERSION = 0
@@ -35,8 +35,6 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# Held while a query starts, so that jobs started from several threads do not restore each other's settings.
-_STARTING = threading.Lock()
 
 
 def file_stream(
@@ -70,7 +68,9 @@ class StreamJob(ABC):
     """
 
     source_table = "contract_updates"
-    output_mode = "append"
+    output_mode = "update"
+    # Rows that agree in these columns are copies. If there are any, store() gets its batches with copies collapsed.
+    identity: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -100,6 +100,8 @@ class StreamJob(ABC):
         return BatchTable(self.spark, files.join(self.folder, name), schema, combine)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.identity:
+            batch = collapse_copies(batch, self.identity)
         # Spark commits a batch's state only when all its rows are computed, even if a replay stores nothing.
         with cached(batch):
             batch.write.format("noop").mode("append").save()
@@ -110,10 +112,13 @@ class StreamJob(ABC):
 
         The first start fixes the number of state ``partitions`` for good; by default it is the session's.
         """
+        rows = self.transform(stream)
+        if self.identity:
+            rows = with_running_counts(rows, self.identity)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         writer = writer.option("checkpointLocation", files.join(self.folder, "checkpoint")).trigger(**trigger)
-        with _STARTING, temporary_settings(self.spark, _state_settings(self.spark, partitions)):
+        with temporary_settings(self.spark, _state_settings(self.spark, partitions)):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -15,12 +15,14 @@ from outlay.plans.cleaning import valid_reports
 from outlay.registry import query
 from outlay.schemas import COMPLETED, REPORT_ORDER, TERMINATED, UNKNOWN_LABEL
 from outlay.sources.workspace import checkpoint
+from outlay.streaming.copies import first_arrivals
 from outlay.streaming.job import StreamJob
 
 STALLED_AFTER = datetime.timedelta(days=60)
 SPELL_GAP = datetime.timedelta(days=30)
 VERY_LATE_AFTER = datetime.timedelta(days=14)
 PERIOD_DAYS = 7
+ACTIVITY_MEASURES = ("report_count", "contract_count", "completed_count", "late_count")
 
 
 def _standing_runs(runs: DataFrame) -> DataFrame:
@@ -127,37 +129,35 @@ class StalledContracts(StreamJob):
         return self.watch_list.read()
 
 
+def _merge_blocks(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("contract_id", "block").agg(
+        F.sum("reports").alias("reports"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+
+
 class ReportingSpells(StreamJob):
     """Groups each contract's reports into spells in which no report follows the last by more than 30 days.
 
-    Time is cut into fixed blocks as long as that gap, so all reports of one block belong to one spell. The stream
-    only has to keep one aggregate per contract and block; spells are chains of these, joined when they are read.
+    Time is cut into fixed blocks as long as that gap, so all reports of one block belong to one spell. The job only
+    has to keep one aggregate per contract and block; spells are chains of these, joined when they are read.
     """
 
-    output_mode = "update"
+    identity = ("update_id",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         report = "struct<reported_at: timestamp_ntz, update_id: bigint, progress: double>"
-        self.blocks = self.table(
-            "blocks",
-            f"contract_id string, block bigint, reports bigint, first {report}, last {report}",
-            lambda blocks: first_per_group(blocks, ["contract_id", "block"], [F.desc("reports")]),
-        )
+        schema = f"contract_id string, block bigint, reports bigint, first {report}, last {report}"
+        self.blocks = self.table("blocks", schema, _merge_blocks)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        block = F.floor(F.unix_date(F.col("reported_at").cast("date")) / SPELL_GAP.days)
-        report = F.struct(*REPORT_ORDER, "progress")
-        return (
-            valid_reports(stream)
-            .select("contract_id", *REPORT_ORDER, "progress")
-            .dropDuplicates(["update_id"])
-            .groupBy("contract_id", block.alias("block"))
-            .agg(F.count("*").alias("reports"), F.min(report).alias("first"), F.max(report).alias("last"))
-        )
+        return valid_reports(stream).select("contract_id", *REPORT_ORDER, "progress")
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.blocks.append(version, batch)
+        block = F.floor(F.unix_date(F.col("reported_at").cast("date")) / SPELL_GAP.days)
+        report = F.struct(*REPORT_ORDER, "progress")
+        as_block = {"block": block, "reports": F.lit(1), "first": report, "last": report}
+        self.blocks.append(version, _merge_blocks(first_arrivals(batch).withColumns(as_block)))
 
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("contract_id").orderBy("block")
@@ -179,8 +179,15 @@ class ReportingSpells(StreamJob):
         )
 
 
-def _newest_periods(periods: DataFrame) -> DataFrame:
-    return first_per_group(periods, ["region", "period_start"], [(F.col("report_count") + F.col("late_count")).desc()])
+def _add_up_periods(periods: DataFrame) -> DataFrame:
+    return periods.groupBy("region", "period_start").agg(*[F.sum(name).alias(name) for name in ACTIVITY_MEASURES])
+
+
+def _facts(measure: str, subject: str, newest_periods: list[Column], span: int, applies: Column) -> Column:
+    """Where it ``applies``, an array of facts: ``subject`` counts in ``span`` periods, up to each of the newest."""
+    about = [F.lit(measure).alias("measure"), F.col(subject).cast("string").alias("subject"), F.lit(span).alias("span")]
+    facts = [F.struct(*about, period.alias("newest_period")) for period in newest_periods]
+    return F.when(applies, F.array(*facts)).otherwise(F.array())
 
 
 class WeeklyActivity(StreamJob):
@@ -190,44 +197,30 @@ class WeeklyActivity(StreamJob):
     that period". Facts seen before are dropped, and the new ones are simply counted.
     """
 
-    output_mode = "update"
-    _MEASURES = ("report_count", "contract_count", "completed_count", "late_count")
+    identity = ("region", "measure", "subject", "span", "newest_period")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        measures = ", ".join(f"{name} bigint" for name in self._MEASURES)
-        self.periods = self.table("periods", f"region string, period_start date, {measures}", _newest_periods)
+        measures = ", ".join(f"{name} bigint" for name in ACTIVITY_MEASURES)
+        self.periods = self.table("periods", f"region string, period_start date, {measures}", _add_up_periods)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         day = F.col("reported_at").cast("date")
+        its_periods = [day - back for back in range(PERIOD_DAYS)]
         is_late = F.col("published_at") - F.col("reported_at") > VERY_LATE_AFTER
-
-        def fact(measure: Column, subject: Column, newest_period: Column, periods: int) -> Column:
-            values = (measure.alias("measure"), subject.alias("subject"), newest_period.alias("newest_period"))
-            return F.struct(*values, F.lit(periods).alias("periods"))
-
-        def per_period(measure: str, applies: Column) -> Column:
-            facts = [fact(F.lit(measure), F.col("contract_id"), day - back, 1) for back in range(PERIOD_DAYS)]
-            return F.when(applies, F.array(*facts)).otherwise(F.array())
-
-        kind_of_report = F.when(is_late, "late_count").otherwise("report_count")
         facts = F.concat(
-            F.array(fact(kind_of_report, F.col("update_id").cast("string"), day, PERIOD_DAYS)),
-            per_period("contract_count", ~is_late),
-            per_period("completed_count", ~is_late & (F.col("status") == COMPLETED)),
-        )
-        its_periods = F.sequence(F.col("newest_period") - (F.col("periods") - 1), "newest_period")
-        return (
-            valid_reports(stream)
-            .select("region", F.inline(facts))
-            .dropDuplicates(["region", "measure", "subject", "newest_period"])
-            .withColumn("period_start", F.explode(its_periods))
-            .groupBy("region", "period_start")
-            .agg(*[F.count_if(F.col("measure") == name).alias(name) for name in self._MEASURES])
+            _facts("late_count", "update_id", [day], PERIOD_DAYS, is_late),
+            _facts("report_count", "update_id", [day], PERIOD_DAYS, ~is_late),
+            _facts("contract_count", "contract_id", its_periods, 1, ~is_late),
+            _facts("completed_count", "contract_id", its_periods, 1, ~is_late & (F.col("status") == COMPLETED)),
         )
+        return valid_reports(stream).select("region", F.inline(facts))
 
     def store(self, batch: DataFrame, version: int) -> None:
-        self.periods.append(version, batch)
+        spanned = F.sequence(F.col("newest_period") - (F.col("span") - 1), "newest_period")
+        counts = [(F.col("measure") == name).cast("bigint").alias(name) for name in ACTIVITY_MEASURES]
+        counted = first_arrivals(batch).select("region", F.explode(spanned).alias("period_start"), *counts)
+        self.periods.append(version, _add_up_periods(counted))
 
     def result(self) -> DataFrame:
         return self.periods.read()

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from outlay.session import create_session, temporary_settings
+from outlay.session import create_session
 from outlay.sources.workspace import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
@@ -31,8 +30,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
     """Change session settings for the length of one test."""
-    with ExitStack() as changes:
-        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
+    earlier = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(earlier))
 
 
 @pytest.fixture(scope="session")
