@@ -13,6 +13,10 @@ _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 DECIMAL_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?[0-9]+)?"
 _YEAR_NUMBER = rf"\A\s*({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?)\s*\z"
 
+# Millionths of a larger amount would not fit a long. A double of this size barely resolves cents anyway.
+LARGEST_EXACT = 9e12
+_PIECE_BITS = 21
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite; null for null. Spark orders NaN above infinity."""
@@ -79,14 +83,30 @@ def sum_money(amount: Column | str) -> Column:
     return money_or_zero(F.sum(amount))
 
 
-def exact_part(value: Column) -> Column:
-    """A double taken to six decimals, whose sums do not depend on row order; null if no decimal can hold it."""
-    return value.try_cast("decimal(28,6)")
+def _millionths(value: Column) -> Column:
+    """A double as a whole number of millionths; null if it is too large for that or not a number."""
+    whole = F.rint(value)
+    millionths = whole.cast("bigint") * 1_000_000 + round_half_away((value - whole) * 1e6).cast("bigint")
+    return F.when(F.abs(value) < LARGEST_EXACT, millionths)
+
+
+def exact_sum(value: Column) -> Column:
+    """Aggregate: the sum of doubles taken to six decimals, as a decimal that does not depend on row order.
+
+    It leaves out each :func:`inexact_part`. The millionths are added as three 21-bit pieces in plain longs, which is
+    about twice as fast as adding wide decimals and cannot overflow below four trillion rows.
+    """
+    millionths, mask = _millionths(value), 2**_PIECE_BITS - 1
+    high, middle = (F.shiftright(millionths, shift) for shift in (2 * _PIECE_BITS, _PIECE_BITS))
+    high, middle, low = (
+        F.sum(piece).cast("decimal(19,0)") for piece in (high, middle.bitwiseAND(mask), millionths.bitwiseAND(mask))
+    )
+    return ((high * 2**_PIECE_BITS + middle) * 2**_PIECE_BITS + low) * F.lit(Decimal("0.000001"))
 
 
 def inexact_part(value: Column) -> Column:
-    """The doubles that :func:`exact_part` cannot hold: NaN, infinities and huge values. Null for all others."""
-    return F.when(F.abs(value) >= 1e22, value)
+    """The doubles that :func:`exact_sum` leaves out: NaN, infinities and huge values. Null for all others."""
+    return F.when(F.abs(value) >= LARGEST_EXACT, value)
 
 
 def mean_to_tenths(total: Column, count: Column) -> Column:

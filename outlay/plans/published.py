@@ -13,7 +13,7 @@ from outlay.plans.cleaning import clean_strict, raw_for_cleaning
 from outlay.schemas import PUBLISHED, UNKNOWN_CONTRACTOR
 from outlay.sources import files
 from outlay.sources.tables import dataset_path, scan_parquet, write_dataset
-from outlay.sources.workspace import scratch_folder
+from outlay.sources.workspace import checkpoint, scratch_folder
 
 PUBLISHED_DATASET = "cleaned_dataset"
 
@@ -37,8 +37,14 @@ def published_contracts(spark: SparkSession, data_dir: str, *columns: str) -> Da
     return clean_strict(raw_for_cleaning(spark, data_dir), columns)
 
 
+def published_for_reuse(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Like :func:`published_contracts`, for work that makes several passes. Rows that must be derived are stored."""
+    contracts = published_contracts(spark, data_dir, *columns)
+    return contracts if is_published(spark, data_dir) else checkpoint(contracts)
+
+
 def published_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published table backed by files, for callers that scan it more than once.
+    """The published table as the dashboard reads it: from Parquet files.
 
     If the folder has none, the cleaned rows are written to scratch space, which only this application reads.
     """

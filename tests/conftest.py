@@ -14,7 +14,12 @@ from outlay.sources.workspace import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
-SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs never repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
 
 
 @pytest.fixture(scope="session")

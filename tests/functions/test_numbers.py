@@ -52,6 +52,16 @@ def test_years_are_read_as_decimal_numbers(spark):
     assert set(evaluate(spark, numbers.parse_year, unreadable, "string")) == {None}
 
 
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(st.decimals(-(10**9), 10**9, places=6), min_size=30))
+def test_an_exact_sum_equals_the_decimal_one_even_beyond_the_range_of_a_long(spark, amounts):
+    amounts = [*amounts, *[Decimal("8000000000000.25")] * 3]
+    left_out = [None, math.nan, -math.inf, numbers.LARGEST_EXACT]
+    rows = table(spark, [(value,) for value in [*map(float, amounts), *left_out]], "value double").repartition(3)
+    value = F.col("value")
+    assert rows.agg(numbers.exact_sum(value), F.count(numbers.inexact_part(value))).first() == (sum(amounts), 3)
+
+
 def test_a_mean_to_tenths_is_rounded_only_once(spark):
     sums = [(Decimal("0.149999"), 3), (Decimal("0.15"), 3), (Decimal("-0.15"), 3), (None, 0)]
     means = numbers.mean_to_tenths(F.col("total"), F.col("n"))
