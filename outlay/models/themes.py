@@ -16,7 +16,7 @@ from outlay.functions.numbers import ratio, sum_money
 from outlay.functions.text import words
 from outlay.models.features import Vocabulary
 from outlay.plans.published import published_contracts
-from outlay.plans.search import distinct_remarks
+from outlay.plans.search import remarks_of
 from outlay.registry import query
 from outlay.sources.tables import read_table
 from outlay.sources.workspace import checkpoint, checkpoint_counted
@@ -39,8 +39,7 @@ def _sentences(contracts: DataFrame, details: DataFrame) -> DataFrame:
     stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
     terms = F.array_except(words(F.regexp_replace("sentence", r"\p{Nd}+", " ")), stop_words)
     return (
-        distinct_remarks(details)
-        .join(contracts, "contract_id")
+        remarks_of(contracts, details)
         .select("contract_id", "region", "budget", F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
         .withColumn("terms", terms)
     )

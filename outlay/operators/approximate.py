@@ -11,6 +11,8 @@ HASH_ROWS = 3
 BUCKETS_PER_HEAVY_KEY = 32
 # Covers the rounding of floating-point sums, so that a key exactly on the threshold is never lost.
 _SLACK = 1 - 1e-9
+# The extra bucket to which every row adds its weight.
+_WHOLE_TABLE = -1
 
 
 def heavy_keys(rows: DataFrame, key: str, weight: str, share: float) -> DataFrame:
@@ -22,18 +24,19 @@ def heavy_keys(rows: DataFrame, key: str, weight: str, share: float) -> DataFram
     """
     width = math.ceil(BUCKETS_PER_HEAVY_KEY / share)
     buckets = [F.pmod(F.xxhash64(F.lit(row), key), F.lit(width)) + row * width for row in range(HASH_ROWS)]
-    whole_table = F.lit(-1).cast("bigint")
+    whole_table = F.lit(_WHOLE_TABLE).cast("bigint")
     sketch = (
         rows.select(F.explode(F.array(whole_table, *buckets)).alias("bucket"), weight)
         .groupBy("bucket")
         .agg(F.sum(weight).alias("load"))
     )
     fullest = dict(sketch.orderBy(F.desc("load"), "bucket").take(HASH_ROWS * math.ceil(1 / share + 1) + 1))
-    total = fullest.pop(-1, 0.0)
+    total = fullest.pop(_WHOLE_TABLE, 0.0)
     threshold = total * share * _SLACK
-    heavy = [bucket for bucket, load in fullest.items() if load >= threshold]
+    # As SQL text the list reaches the JVM in one call. It is never empty, as it starts with a bucket that no key has.
+    heavy = ", ".join(map(str, [_WHOLE_TABLE, *[bucket for bucket, load in fullest.items() if load >= threshold]]))
     for bucket in buckets:
-        rows = rows.where(bucket.isin(heavy))
+        rows = rows.withColumn("_bucket", bucket).where(f"_bucket IN ({heavy})")
     weights = rows.groupBy(key).agg(F.sum(weight).alias("key_weight"), F.lit(total).alias("total_weight"))
     return weights.where(F.col("key_weight") >= threshold)
 

@@ -6,8 +6,8 @@ import posixpath
 from contextlib import closing
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -17,8 +17,12 @@ def join(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,20 +44,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def _strings(spark: SparkSession, array: JavaObject) -> list[str]:
+    """A Java array's elements as text, fetched in one call instead of one each. A large table has a million files."""
+    joined = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that ``rows`` are read from."""
+    return _strings(rows.sparkSession, rows._jdf.inputFiles())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    return sorted(map(posixpath.basename, _strings(spark, paths)))
 
 
 def row_group_sizes(spark: SparkSession, uri: str) -> list[int]:
     """The number of rows in each row group of a Parquet file, from its footer."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
+    input_file = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
     _, location = _locate(spark, unquote(uri))
-    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(source)) as reader:
+    source = input_file.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(_java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as reader:
         return [group.getRowCount() for group in reader.getRowGroups()]
 
 

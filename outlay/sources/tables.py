@@ -38,7 +38,7 @@ def spread_if_unsplittable(scan: DataFrame) -> DataFrame:
     A row group is read by one task, and single-machine exporters write whole files as one or two groups. Costly work
     on each row then goes faster after a shuffle. A source with enough files or groups is returned as it is.
     """
-    spark, sources = scan.sparkSession, scan.inputFiles()
+    spark, sources = scan.sparkSession, files.input_files(scan)
     cores = spark.sparkContext.defaultParallelism
     too_few = cores // CORES_PER_ROW_GROUP
     if len(sources) > too_few:
@@ -77,7 +77,7 @@ def _check_replaceable(rows: DataFrame, path: str) -> None:
     if foreign := [name for name in names if not name.startswith(("part-", "_", "."))]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of a dataset; it will not be replaced")
     target = urlsplit(files.qualified(spark, path))
-    for source in map(urlsplit, rows.inputFiles()):
+    for source in map(urlsplit, files.input_files(rows)):
         if source.netloc == target.netloc and source.path.startswith(f"{target.path}/"):
             raise ValueError(f"{path} is an input of the rows that would replace it")
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from outlay.session import temporary_settings
 from outlay.sources import files
 from outlay.sources.batch_table import BatchTable
-from outlay.sources.tables import read_table, scan_parquet
+from outlay.sources.tables import read_table
 from outlay.sources.workspace import cached, scratch_folder, shuffle_partitions
 from outlay.streaming.copies import collapse_copies, with_running_counts
 
@@ -50,7 +50,7 @@ def replay(table: DataFrame, row_count: int, folder: str, batches: int = REPLAY_
     batch_rows = math.ceil(row_count / batches)
     file_rows = min(batch_rows, max(MIN_REPLAY_FILE_ROWS, batch_rows // spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", file_rows).parquet(folder)
-    file_count = len(scan_parquet(spark, folder, table.schema).inputFiles())
+    file_count = sum(name.endswith(".parquet") for name in files.list_names(spark, folder))
     return file_stream(spark, folder, table.schema, max(1, math.ceil(file_count / batches)))
 
 
