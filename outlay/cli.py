@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import datetime
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -71,8 +72,8 @@ def _drilldown(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the dashboard's five panels for one selection."""
     given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Selection)}
     selection = Selection(**{name: value for name, value in given.items() if value is not None})
-    if options.stored_panels:
-        lines = rollups.stored_drilldown(scan_parquet(spark, options.stored_panels), selection)
+    if options.stored:
+        lines = rollups.stored_drilldown(read_table(spark, options.data_dir, rollups.PANELS_DATASET), selection)
     else:
         lines = panels.drilldown(open_published(spark, options.data_dir), selection)
     return lines.orderBy("panel", "sort_position")
@@ -83,12 +84,6 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dashboard.query_view(open_published(spark, options.data_dir), options.statement, dict(options.param))
 
 
-def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the word index of the published contracts' descriptions and remarks into the data folder."""
-    details = read_table(spark, options.data_dir, landing.DETAILS_DATASET)
-    search.build_index(open_published(spark, options.data_dir), details, options.data_dir)
-
-
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the published contracts by how well their descriptions and remarks match some keywords."""
     if options.indexed:
@@ -119,7 +114,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one of the named queries on the data folder."""
-    return catalog.queries()[options.query](spark, options.data_dir)
+    query = catalog.queries()[options.query]
+    if not options.output_dir:
+        return query(spark, options.data_dir)
+    if "output_dir" not in inspect.signature(query).parameters:
+        raise ValueError(f"{options.query} keeps no tables of its own; use --output to write its result")
+    return query(spark, options.data_dir, output_dir=options.output_dir)
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -163,7 +163,7 @@ def _add_query_commands(commands: Commands) -> None:
     drilldown = _add_command(commands, "drilldown", _drilldown)
     drilldown.add_argument("--region")
     drilldown.add_argument("--category")
-    drilldown.add_argument("--stored-panels", metavar="PATH", help="answer from the output of dashboard_stored_panels")
+    drilldown.add_argument("--stored", action="store_true", help="answer from the table of dashboard_stored_panels")
     drilldown.add_argument("--scope", choices=(GLOBAL, LOCAL), help="only the local scope applies the bounds below")
     for bound in ("min", "max"):
         drilldown.add_argument(f"--budget-{bound}", type=float, metavar="MILLIONS")
@@ -174,15 +174,15 @@ def _add_query_commands(commands: Commands) -> None:
     sql.add_argument("statement", help="SQL text, in which :NAME stands for a parameter")
     sql.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
 
-    _add_command(commands, "index", _index, has_result=False)
     keywords = _add_command(commands, "search", _search)
     keywords.add_argument("text")
     keywords.add_argument("--limit", type=int, default=search.RESULTS_PER_SEARCH)
-    keywords.add_argument("--indexed", action="store_true", help="use the stored index instead of reading all texts")
+    keywords.add_argument("--indexed", action="store_true", help="answer from the table of project_search_index")
 
     queries = catalog.queries()
     report = _add_command(commands, "report", _report)
     report.add_argument("query", choices=queries, metavar="QUERY")
+    report.add_argument("--output-dir", help="where a query that writes tables keeps them; default: scratch space")
     report.epilog = "queries:\n" + "\n".join(f"  {name}: {query.__doc__}" for name, query in sorted(queries.items()))
 
 

@@ -109,7 +109,13 @@ def inexact_part(value: Column) -> Column:
     return F.when(F.abs(value) >= LARGEST_EXACT, value)
 
 
+def repeatable_sum(value: Column) -> Column:
+    """Aggregate: the sum of doubles as a double, without the rounding noise that row order would add."""
+    exact, inexact = to_double(exact_sum(value)), F.sum(inexact_part(value))
+    return F.coalesce(exact + inexact, exact, inexact)
+
+
 def mean_to_tenths(total: Column, count: Column) -> Column:
-    """A decimal sum over a count to one decimal, halves away from zero. Whole-number division rounds only once."""
+    """A decimal sum over a count to one decimal, halves away from zero, without rounding any earlier digit."""
     tenths = F.call_function("div", F.abs(total) * 20 + count, F.nullif(count * 2, F.lit(0)))
     return F.when(total < 0, -tenths).otherwise(tenths) * F.lit(Decimal("0.1"))

@@ -1,6 +1,6 @@
 """Batch jobs and reports on contracts.
 
 Each module first defines its work on DataFrames and then, marked with ``@query``, applies it to a data folder. A
-query takes ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parquet`` dataset per table. Queries that
-write put their output in a fresh scratch folder; the functions they call take the destination as an argument.
+query takes ``(spark, data_dir)``, where ``data_dir`` holds one ``<table>.parquet`` dataset per table. A query that
+writes tables also takes an ``output_dir``. Without one they go to scratch space that ends with the application.
 """

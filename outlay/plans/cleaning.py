@@ -160,7 +160,7 @@ def distinct_reports(updates: DataFrame, *columns: str) -> DataFrame:
 
 
 def raw_for_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A folder's raw contracts, laid out so that all cores can share in strict cleaning."""
+    """A folder's raw contracts, laid out so that all cores can share in cleaning them."""
     return spread_if_unsplittable(read_table(spark, data_dir, "raw_contracts"))
 
 

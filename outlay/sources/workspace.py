@@ -48,8 +48,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions the session shuffles, before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
