@@ -1,7 +1,7 @@
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -28,7 +28,6 @@ def test_the_quick_test_for_positive_money_agrees_with_the_conversion(spark):
     assert evaluate(spark, numbers.is_positive_money, amounts, "double") == converted
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.floats(-1e17, 1e17) | st.integers(-999, 999).map(lambda whole: whole + 0.5), min_size=30))
 def test_rounding_agrees_with_exact_decimal_arithmetic(spark, values):
     values = [*values, math.nextafter(0.5, 0)]
@@ -52,7 +51,6 @@ def test_years_are_read_as_decimal_numbers(spark):
     assert set(evaluate(spark, numbers.parse_year, unreadable, "string")) == {None}
 
 
-@settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.decimals(-(10**9), 10**9, places=6), min_size=30))
 def test_an_exact_sum_equals_the_decimal_one_even_beyond_the_range_of_a_long(spark, amounts):
     amounts = [*amounts, *[Decimal("8000000000000.25")] * 3]
