@@ -14,7 +14,7 @@ from outlay.plans.publishing import lay_out_csv_export
 from outlay.registry import query
 from outlay.schemas import RAW_CONTRACTS
 from outlay.sources import csv
-from outlay.sources.tables import choose_source, is_csv, read_table, scan_parquet
+from outlay.sources.tables import choose_source, dataset_path, is_csv, read_table, scan_parquet
 from outlay.sources.workspace import checkpoint_measured
 
 BUSINESS_KEY = "contractid"
@@ -71,7 +71,7 @@ def audit_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def audit_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same audit of five other tables, which hold lists, structs, timestamps and long texts."""
-    report = audit_tables({name: read_table(spark, data_dir, name) for name in SIDE_TABLES})
+    report = audit_tables({name: scan_parquet(spark, dataset_path(data_dir, name)) for name in SIDE_TABLES})
     return report.select("table_name", "column_name", "column_position", *_MISSING, "total_rows", *_DUPLICATES)
 
 

@@ -7,9 +7,10 @@ what is missing and keeps one version per contract; it is what gets published. T
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
+from functools import lru_cache
 from types import MappingProxyType
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -88,9 +89,14 @@ def contract_key() -> Column:
     return F.coalesce(trim_spaces(F.col("contractid")), F.lit("")).alias("contract_id")
 
 
-@cache
 def strict_columns() -> Mapping[str, Column]:
     """The published columns as expressions on a raw record. Amounts that fit no type are null, and fail a gate."""
+    return _strict_columns(SparkSession.active().sparkContext)
+
+
+@lru_cache(maxsize=1)
+def _strict_columns(_context: SparkContext) -> Mapping[str, Column]:
+    """Building these takes hundreds of calls into the JVM, so they are kept for as long as its context lives."""
     raw = {name: F.col(source) for name, source in RAW_SOURCES.items()}
     cleaned = raw | {
         "contract_id": contract_key(),
@@ -129,7 +135,7 @@ def clean_strict(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     columns = list(columns) or PUBLISHED.names
     last_needed = max(map(PUBLISHED.names.index, columns))
     deciding = dict.fromkeys([*PUBLISHED.names[: last_needed + 1], "completion_date"])
-    versions = usable_versions(raw).select(*[strict_columns()[name] for name in deciding])
+    versions = usable_versions(raw).select(*map(strict_columns().get, deciding))
     return latest_versions(versions).select(*columns)
 
 
