@@ -1,14 +1,14 @@
-"""Joins of many rows with one row per key, where a single key may hold a large share of the rows."""
+"""Joins that measure a side before they broadcast it, and that keep a hot key out of a single task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from outlay.operators.shaping import top_level
+from outlay.operators.shaping import stack, top_level
 from outlay.sources.workspace import checkpoint, checkpoint_measured, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
@@ -39,6 +39,23 @@ def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["size"] or 0
 
 
+def keys_of(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``rows``, for picking rows from a far larger table. They are broadcast if they fit."""
+    return broadcast_if_small(*checkpoint_sized(rows.select(key).distinct()))
+
+
+def revise(rows: DataFrame, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold ``changes`` into ``rows``, which are already combined, by applying ``combine`` to each key's rows.
+
+    If the changed keys fit a broadcast, all other rows pass through without being shuffled.
+    """
+    changed, size = checkpoint_sized(changes.select(key).distinct())
+    if size > BROADCAST_BYTES:
+        return combine(rows.unionByName(changes))
+    touched, untouched = (rows.join(F.broadcast(changed), key, how) for how in ("left_semi", "left_anti"))
+    return stack([combine(changes.unionByName(touched)), untouched])
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Add the other columns of ``lookup`` to the rows with equal keys, null matching null."""
     renamed = {key: f"_lookup_{key}" for key in keys}

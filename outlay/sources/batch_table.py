@@ -9,9 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from outlay.operators.joins import revise
 from outlay.sources import files
 from outlay.sources.tables import write_dataset
 
+Combine = Callable[[DataFrame], DataFrame]
+Check = Callable[[DataFrame], None]
+
 COMMIT_MARKER = "_COMMITTED"
 COMPACT_AFTER = 16
 
@@ -39,12 +43,15 @@ class BatchTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Combine | None = None,
+        key: str | None = None,
     ) -> None:
+        """With a ``key`` within which ``combine`` works, only the keys that have changes are combined again."""
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.combine = combine
+        self.key = key
 
     def _committed(self, before: int | None = None) -> list[_Part]:
         """The newest committed state and the committed changes after it, newest first."""
@@ -61,7 +68,7 @@ class BatchTable:
     def _is_committed(self, path: str) -> bool:
         return files.exists(self.spark, files.join(path, COMMIT_MARKER))
 
-    def _write(self, kind: str, version: int, rows: DataFrame, check: Callable[[DataFrame], object] | None) -> None:
+    def _write(self, kind: str, version: int, rows: DataFrame, check: Check | None) -> None:
         path = files.join(self.folder, f"{kind}-{version:08d}")
         if self._is_committed(path):
             return
@@ -74,22 +81,29 @@ class BatchTable:
         """The newest committed version; None for a table that was never written."""
         return max((part.version for part in self._committed()), default=None)
 
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+
     def stored_rows(self, before: int | None = None, after: int = -1) -> DataFrame:
         """The rows stored between two versions, not yet combined, so that a caller can narrow them down first."""
-        paths = [part.path for part in self._committed(before) if part.version > after]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan([part for part in self._committed(before) if part.version > after])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version."""
-        rows = self.stored_rows(before)
-        return self.combine(rows) if self.combine else rows
-
-    def append(self, version: int, changes: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
+        parts = self._committed(before)
+        state, changes = ([part for part in parts if part.kind == kind] for kind in (_STATE, _CHANGES))
+        if not self.combine or not changes:
+            return self._scan(parts)
+        if self.key and state:
+            return revise(self._scan(state), self._scan(changes), self.key, self.combine)
+        return self.combine(self._scan(parts))
+
+    def append(self, version: int, changes: DataFrame, check: Check | None = None) -> None:
         """Add a version's changes. ``check`` sees them as written, and keeps them invisible by raising."""
         self._write(_CHANGES, version, changes, check)
         if self.combine and len(self._committed(before=version + 1)) > COMPACT_AFTER:
             self.replace(version, self.read(before=version + 1))
 
-    def replace(self, version: int, state: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
+    def replace(self, version: int, state: DataFrame, check: Check | None = None) -> None:
         """Make ``state`` the whole table from this version on."""
         self._write(_STATE, version, state, check)

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from outlay.session import temporary_settings
 from outlay.sources import files
-from outlay.sources.batch_table import BatchTable
+from outlay.sources.batch_table import BatchTable, Combine
 from outlay.sources.tables import read_table
 from outlay.sources.workspace import cached, scratch_folder, shuffle_partitions
 from outlay.streaming.copies import collapse_copies, with_running_counts
@@ -94,10 +93,10 @@ class StreamJob(ABC):
         """The job's result as of its last finished batch, read from storage."""
 
     def table(
-        self, name: str, schema: StructType | str, combine: Callable[[DataFrame], DataFrame] | None = None
+        self, name: str, schema: StructType | str, combine: Combine | None = None, key: str | None = None
     ) -> BatchTable:
         """One of the job's tables."""
-        return BatchTable(self.spark, files.join(self.folder, name), schema, combine)
+        return BatchTable(self.spark, files.join(self.folder, name), schema, combine, key)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.identity:
