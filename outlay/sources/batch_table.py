@@ -1,4 +1,4 @@
-"""A Parquet table that is updated one batch at a time, in work proportional to the batch."""
+"""A Parquet table that a ``foreachBatch`` sink or a merge job updates in work proportional to each batch."""
 
 from __future__ import annotations
 
@@ -17,25 +17,27 @@ Combine = Callable[[DataFrame], DataFrame]
 Check = Callable[[DataFrame], None]
 
 COMMIT_MARKER = "_COMMITTED"
+# This many folders that cover equally many versions are compacted into one.
 COMPACT_AFTER = 16
 
-_CHANGES, _STATE = "changes", "state"
-_PART_NAME = re.compile(rf"({_CHANGES}|{_STATE})-([0-9]+)")
+_PART_NAME = re.compile(r"versions-([0-9]+)-([0-9]+)")
 
 
 class _Part(NamedTuple):
-    version: int
-    kind: str
+    first: int
+    last: int
     path: str
 
 
 class BatchTable:
-    """One folder per version: ``changes-N`` holds what version N added, ``state-N`` everything up to it.
+    """The folder ``versions-A-B`` holds what versions A to B added. One from version 0 on is a whole state.
 
     Reading takes the newest state with the changes after it and applies ``combine``, for instance "latest row per
     key" or "sum per key". A folder counts only once it has its commit marker, so readers never see half a batch,
-    and writing a committed version again does nothing, so a batch replayed after a stop counts once. After
-    :data:`COMPACT_AFTER` sets of changes a new state is written. Older folders stay for readers still using them.
+    and writing a committed version again does nothing, so a batch replayed after a stop counts once.
+
+    Folders are compacted in tiers. After n versions a reader opens O(log n) of them, and no row has been rewritten
+    more often than that. Superseded folders stay for readers that still use them.
     """
 
     def __init__(
@@ -54,22 +56,21 @@ class BatchTable:
         self.key = key
 
     def _committed(self, before: int | None = None) -> list[_Part]:
-        """The newest committed state and the committed changes after it, newest first."""
+        """The fewest committed folders that cover the table, newest first."""
         matches = filter(None, map(_PART_NAME.fullmatch, files.list_names(self.spark, self.folder)))
-        written = [_Part(int(match[2]), match[1], files.join(self.folder, match[0])) for match in matches]
+        written = [_Part(int(match[1]), int(match[2]), files.join(self.folder, match[0])) for match in matches]
         parts = []
-        for part in sorted(written, reverse=True):
-            if (before is None or part.version < before) and self._is_committed(part.path):
+        for part in sorted(written, key=lambda part: (-part.last, part.first)):
+            if (before is None or part.last < before) and self._is_committed(part.path):
                 parts.append(part)
-                if part.kind == _STATE:
-                    break
+                before = part.first
         return parts
 
     def _is_committed(self, path: str) -> bool:
         return files.exists(self.spark, files.join(path, COMMIT_MARKER))
 
-    def _write(self, kind: str, version: int, rows: DataFrame, check: Check | None) -> None:
-        path = files.join(self.folder, f"{kind}-{version:08d}")
+    def _write(self, first: int, last: int, rows: DataFrame, check: Check | None = None) -> None:
+        path = files.join(self.folder, f"versions-{first:08d}-{last:08d}")
         if self._is_committed(path):
             return
         written = write_dataset(rows, path)
@@ -77,21 +78,33 @@ class BatchTable:
             check(written)
         files.touch(self.spark, files.join(path, COMMIT_MARKER))
 
-    def latest_version(self) -> int | None:
-        """The newest committed version; None for a table that was never written."""
-        return max((part.version for part in self._committed()), default=None)
-
     def _scan(self, parts: list[_Part]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
 
+    def _compact(self, version: int) -> None:
+        """Rewrite the widest tier that ends with this version, if any does."""
+        span = 1
+        while version % (span * COMPACT_AFTER) == 0:
+            span *= COMPACT_AFTER
+        if span == 1:
+            return
+        if span == version:
+            self.replace(version, self.read(before=version + 1))
+        else:
+            self._write(version - span + 1, version, self.stored_rows(before=version + 1, after=version - span))
+
+    def latest_version(self) -> int | None:
+        """The newest committed version; None for a table that was never written."""
+        return max((part.last for part in self._committed()), default=None)
+
     def stored_rows(self, before: int | None = None, after: int = -1) -> DataFrame:
-        """The rows stored between two versions, not yet combined, so that a caller can narrow them down first."""
-        return self._scan([part for part in self._committed(before) if part.version > after])
+        """The rows of the folders that end between two versions, not yet combined, so that they can be narrowed."""
+        return self._scan([part for part in self._committed(before) if part.last > after])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version."""
         parts = self._committed(before)
-        state, changes = ([part for part in parts if part.kind == kind] for kind in (_STATE, _CHANGES))
+        state, changes = [part for part in parts if part.first == 0], [part for part in parts if part.first > 0]
         if not self.combine or not changes:
             return self._scan(parts)
         if self.key and state:
@@ -99,11 +112,12 @@ class BatchTable:
         return self.combine(self._scan(parts))
 
     def append(self, version: int, changes: DataFrame, check: Check | None = None) -> None:
-        """Add a version's changes. ``check`` sees them as written, and keeps them invisible by raising."""
-        self._write(_CHANGES, version, changes, check)
-        if self.combine and len(self._committed(before=version + 1)) > COMPACT_AFTER:
-            self.replace(version, self.read(before=version + 1))
+        """Add the changes of a version from 1 on. ``check`` sees them as written, and hides them by raising."""
+        if version < 1:
+            raise ValueError("version 0 is reserved for the state that a table starts from")
+        self._write(version, version, changes, check)
+        self._compact(version)
 
     def replace(self, version: int, state: DataFrame, check: Check | None = None) -> None:
         """Make ``state`` the whole table from this version on."""
-        self._write(_STATE, version, state, check)
+        self._write(0, version, state, check)
