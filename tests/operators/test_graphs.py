@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,22 +11,30 @@ from tests import graphs
 from tests.builders import by_key, table
 
 NODES = range(60)
+TEAMS = "members array<bigint>, weight bigint"
 
 
 @pytest.fixture(scope="module")
-def weights():
-    """A hub with a tail, a clique tied to it, a random tangle, a lone pair and some isolated nodes."""
+def teams():
+    """A hub with a tail, overlapping teams tied to it, a random tangle, a lone pair and some isolated nodes."""
     draw = random.Random(3)
-    pairs = [(0, leaf) for leaf in range(1, 20)] + [(19, 20), (20, 21), (21, 22), (5, 30), (55, 56)]
-    pairs += [*combinations(range(30, 35), 2), *draw.sample(list(combinations(range(36, 52), 2)), 28)]
-    return {pair: draw.randint(1, 9) for pair in pairs}
+    members = [(0, leaf) for leaf in range(1, 20)] + [(19, 20), (20, 21), (21, 22), (5, 30), (55, 56)]
+    members += [(30, 31, 32, 33, 34), (27, 28, 33, 34), (25, 26, 27), (31, 32), (28, 31), (28, 34)]
+    members += draw.sample(list(combinations(range(36, 52), 2)), 28) + [(node,) for node in NODES]
+    return [(list(team), draw.randint(1, 9)) for team in members]
 
 
-@pytest.fixture(params=[4, 1000], ids=["hubs split", "hubs whole"])
-def graph(spark, request, monkeypatch, weights):
-    monkeypatch.setattr(network, "ARCS_PER_SHARD", request.param)
-    links = table(spark, [(*pair, weight) for pair, weight in weights.items()], "a bigint, b bigint, weight bigint")
-    return network.Network(spark.range(len(NODES)).toDF("node"), links)
+@pytest.fixture(scope="module")
+def weights(teams):
+    return Counter(pair for members, weight in teams for pair in list(combinations(members, 2)) * weight)
+
+
+@pytest.fixture(params=[True, False], ids=["hubs split and teams relayed", "all listed"])
+def graph(spark, request, monkeypatch, teams):
+    if request.param:
+        monkeypatch.setattr(network, "ARCS_PER_SHARD", 4)
+        monkeypatch.setattr(network, "LARGEST_LISTED_TEAM", 2)
+    return network.Network(table(spark, teams, TEAMS))
 
 
 def test_page_rank_reaches_the_solution_of_the_linear_system(graph, weights):
@@ -33,6 +42,18 @@ def test_page_rank_reaches_the_solution_of_the_linear_system(graph, weights):
     assert by_key(graph.page_rank(), "node", "rank") == pytest.approx(expected, rel=1e-8)
 
 
+def test_teams_with_billions_of_pairs_between_them_are_handled_whole(spark):
+    huge = [(list(range(60_000)), 1), (list(range(50_000, 90_000)), 1), ([-1, 0], 1)]
+    cores = network.Network(table(spark, huge, TEAMS)).core_numbers().groupBy("degree", "core").count()
+    assert by_key(cores, "degree", "core", "count") == {
+        1: (1, 1),
+        39_999: (39_999, 30_000),
+        59_999: (59_999, 49_999),
+        60_000: (59_999, 1),
+        89_999: (59_999, 10_000),
+    }
+
+
 def test_core_numbers_agree_with_peeling(graph, weights):
     expected = graphs.cores(graphs.neighbours_of(NODES, weights))
     assert by_key(graph.core_numbers(), "node", "degree", "core", "core_degree") == expected
