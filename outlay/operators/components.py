@@ -3,40 +3,47 @@
 In each pass every node merges into the neighbour with the smallest hash, and the links are rewritten between the
 merged nodes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The graph shrinks by a
 constant factor per pass whatever its shape, so a chain of n nodes takes O(log n) passes and all passes together
-cost a small multiple of the first. A hub's links are reduced by partial aggregation and never gathered. They are
-joined from storage, which lets adaptive execution split the hub's partition.
+cost a small multiple of the first. A hub's links are reduced by partial aggregation, and are relabelled where they
+lie, from a broadcast of the hubs' targets, so they never meet in one task.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.operators.joins import broadcast_if_small, checkpoint_sized
+from outlay.operators.joins import checkpoint_sized, look_up_sized
 from outlay.sources.workspace import materialize
 
-# After choosing a neighbour, a node also follows that neighbour's choice, and so on, this many times.
-EXTRA_HOPS = 2
 
+class _Moves(NamedTuple):
+    """Stored rows (node, target), and their size in bytes. A target is always a node of the same component."""
+
+    rows: DataFrame
+    size: int
+
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in ``column`` by their targets. A node without one keeps to itself."""
+        moved = look_up_sized(rows, self.rows.toDF(column, "_target"), self.size, [column])
+        return moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+
+    def then(self, later: _Moves) -> _Moves:
+        """These moves, each followed by its target's move."""
+        return _Moves(*checkpoint_sized(later.apply(self.rows, "target")))
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    """(node, target) for every linked node. A target is always a node of the same component."""
+
+def _merges(links: DataFrame, seed: int) -> _Moves:
+    """Let every linked node choose a neighbour or itself, and then follow that neighbour's choice too."""
     hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("target"),
         F.least(hash_a, hash_b).alias("hash"),
     )
-    choices = targets = offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))
-    for _ in range(EXTRA_HOPS):
-        targets = _relabel(targets, "target", choices)
-    return targets
-
-
-def _relabel(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets. A node without one keeps to itself."""
-    moved = rows.join(targets.toDF(column, "_target"), column, "left")
-    return moved.select(*[F.coalesce("_target", name).alias(name) if name == column else name for name in rows.columns])
+    choices = _Moves(*checkpoint_sized(offers.groupBy("node").agg(F.min_by("target", "hash").alias("target"))))
+    return choices.then(choices)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,19 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, so a node without links can safely be named after itself.
     """
-    passes: list[DataFrame] = []
-    links, link_count = materialize(links.where(F.col("a") != F.col("b")).select("a", "b"))
-    while link_count:
-        targets, size = checkpoint_sized(_merge_targets(links, seed=len(passes)))
-        passes.append(targets)
-        targets = broadcast_if_small(targets, size)
-        merged = _relabel(_relabel(links, "a", targets), "b", targets).where(F.col("a") != F.col("b"))
-        links, link_count = materialize(
-            merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
+    passes: list[_Moves] = []
+    remaining = materialize(links.where(F.col("a") != F.col("b")).select("a", "b"))
+    if not remaining.row_count:
+        return remaining.rows.toDF("node", "component")
+    while remaining.row_count:
+        links = remaining.compact()
+        moves = _merges(links, seed=len(passes))
+        passes.append(moves)
+        merged = moves.apply(moves.apply(links, "a"), "b").where(F.col("a") != F.col("b"))
+        remaining = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     # Composing from the last pass backwards keeps each join as small as the pass it belongs to.
-    roots = passes.pop() if passes else links
+    roots = passes.pop()
     while passes:
-        roots = _relabel(passes.pop(), "target", roots)
-    return materialize(roots.toDF("node", "component")).rows
+        roots = passes.pop().then(roots)
+    return materialize(roots.rows.toDF("node", "component")).rows

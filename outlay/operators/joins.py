@@ -12,6 +12,8 @@ from outlay.operators.shaping import stack, top_level
 from outlay.sources.workspace import checkpoint, checkpoint_measured, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
+# A salted join cuts a key into slices of about this many rows, up to one slice per shuffle partition.
+ROWS_PER_SLICE = 256
 
 _BYTES_PER_VALUE = 16
 
@@ -63,6 +65,12 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def _most_frequent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys with their ``_rows``, one per shuffle partition. No other key fills an average one."""
+    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return checkpoint(frequencies.orderBy(F.desc("_rows"), *keys).limit(shuffle_partitions(rows.sparkSession)))
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """:func:`attach` a ``lookup`` that has one row per key, without ever sending a hot key's rows to one task.
 
@@ -70,13 +78,29 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     as many as there are shuffle partitions. No other key can then fill more than an average partition, and those are
     joined by shuffle. That reads ``rows`` more than once, so they should be stored.
     """
-    lookup, size = checkpoint_sized(lookup)
+    return look_up_sized(rows, *checkpoint_sized(lookup), keys, how)
+
+
+def look_up_sized(rows: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`look_up` in a table that is already stored, and whose size in bytes is known."""
     if size <= BROADCAST_BYTES:
         return attach(rows, F.broadcast(lookup), keys, how)
 
-    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    most_frequent = frequencies.orderBy(F.desc("_rows"), *keys).limit(shuffle_partitions(rows.sparkSession))
-    hot_keys = F.broadcast(checkpoint(most_frequent.select(*keys)))
+    hot_keys = F.broadcast(_most_frequent(rows, keys).select(*keys))
     hot_lookup = F.broadcast(attach(lookup, hot_keys, keys, "left_semi"))
     hot = attach(attach(rows, hot_keys, keys, "left_semi"), hot_lookup, keys, how)
     return hot.unionByName(attach(attach(rows, hot_keys, keys, "left_anti"), lookup, keys, how))
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
+    """Inner join in which ``rows`` may have hot keys, while ``other`` has few rows per key, which may be wide.
+
+    The rows of each frequent key are dealt into slices by a hash of ``spread_by``, and that key's rows of ``other`` are
+    repeated for every slice. Only the list of frequent keys is broadcast. ``rows`` are read twice.
+    """
+    slices = F.least(F.ceil(F.col("_rows") / ROWS_PER_SLICE), F.lit(shuffle_partitions(rows.sparkSession)))
+    hot_keys = F.broadcast(_most_frequent(rows, keys).select(*keys, slices.alias("_slices")))
+    slice_count = F.coalesce("_slices", F.lit(1))
+    dealt = attach(rows, hot_keys, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), slice_count))
+    repeated = attach(other, hot_keys, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), slice_count - 1)))
+    return dealt.drop("_slices").join(repeated.drop("_slices"), [*keys, "_salt"]).drop("_salt")

@@ -79,6 +79,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing path is refused, never adopted."""
     file_system, location = _locate(spark, path)

@@ -22,6 +22,8 @@ from outlay.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+# Up to this many narrow rows, one task is quicker than a shuffle.
+ROWS_FOR_ONE_TASK = 50_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +35,10 @@ class Stored(NamedTuple):
     rows: DataFrame
     row_count: int
 
+    def compact(self) -> DataFrame:
+        """The rows, in one partition if they are few. Spark then groups and joins them without any shuffle."""
+        return self.rows.coalesce(1) if self.row_count <= ROWS_FOR_ONE_TASK else self.rows
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
