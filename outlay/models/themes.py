@@ -2,36 +2,35 @@
 
 A remark mixes several matters, so the unit is the sentence. Sentences are clustered by the words they share, into more
 clusters than there can be themes. Clusters with similar wording are then united, so the data decides how many remain.
+Every word counts, the more the commoner it is, so that place names do not pull a theme apart. Every sentence is
+reported: one that has none of its theme's keywords, or no word at all, under theme 0.
 """
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.numbers import ratio, sum_money
 from outlay.functions.text import words
-from outlay.models.features import Vocabulary
+from outlay.operators.ranking import POSITION, top_per_group
+from outlay.operators.shaping import stack
 from outlay.plans.published import published_contracts
 from outlay.plans.search import remarks_of
 from outlay.registry import query
 from outlay.sources.tables import read_table
 from outlay.sources.workspace import checkpoint, checkpoint_counted
 
-VOCABULARY_SIZE = 500
-# A word has to occur in this share of the sentences to count. That leaves out place names and one-off remarks.
-MIN_WORD_SHARE = 0.005
-CLUSTERS = 32
+HASHED_FEATURES = 2**13
+CLUSTERS = 48
 SAME_THEME_COSINE = 0.5
 KEYWORDS = 5
+NO_THEME, NO_KEYWORDS = 0, "(no theme)"
 
-RESULT_SCHEMA = (
-    "theme_id int, keywords string, region string, project_count bigint, mention_count bigint, "
-    "affected_budget decimal(28,2), budget_share double, example string"
-)
 _SENTENCE_END = r"(?<=[.!?])\s+|[\r\n]+"
 
 
@@ -41,7 +40,8 @@ def _sentences(contracts: DataFrame, details: DataFrame) -> DataFrame:
     return (
         remarks_of(contracts, details)
         .select("contract_id", "region", "budget", F.explode(F.split("text", _SENTENCE_END)).alias("sentence"))
-        .withColumn("terms", terms)
+        .where(F.col("sentence").rlike(r"(?U)\S"))
+        .withColumn("terms", F.sort_array(terms))
     )
 
 
@@ -59,27 +59,47 @@ def _unite_clusters(centres: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
     return sorted(groups, key=lambda group: -sizes[group].sum())
 
 
-def _with_themes(sentences: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Give each sentence that has a word of the vocabulary its ``theme_id`` and the theme's ``keywords``."""
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    known = F.sort_array(F.filter("terms", lambda term: term.isin(vocabulary)))
-    worded = sentences.withColumn("terms", known).where(F.array_size("terms") > 0)
+def _clustered(sentences: DataFrame) -> DataFrame:
+    """Give each sentence the ``theme_id`` of its cluster. All of them have words."""
     # Remarks repeat themselves, so the model is fitted on the distinct wordings, weighted by their frequency.
-    wordings = checkpoint(encoder.transform(worded.groupBy("terms").count()))
+    wordings, wording_count = checkpoint_counted(sentences.groupBy("terms").count())
+    if not wording_count:
+        return sentences.withColumn("theme_id", F.lit(NO_THEME))
+    hasher = HashingTF(numFeatures=HASHED_FEATURES, binary=True, inputCol="terms", outputCol="flags")
+    frequencies = IDF(inputCol="flags", outputCol="rarities").fit(hasher.transform(sentences)).docFreq
+    scaler = ElementwiseProduct(scalingVec=np.log1p(frequencies), inputCol="flags", outputCol="features")
+    encoder = PipelineModel([hasher, scaler])
+    wordings = encoder.transform(wordings)
     model = KMeans(k=CLUSTERS, distanceMeasure="cosine", weightCol="count", maxIter=10, seed=0).fit(wordings)
 
     centres = np.array(model.clusterCenters())
     counts = dict(model.transform(wordings).groupBy("prediction").sum("count").collect())
     sizes = np.array([counts.get(cluster, 0) for cluster in range(len(centres))], dtype=float)
-    themes = _unite_clusters(centres, sizes)
-    theme_ids = {cluster: number for number, group in enumerate(themes, start=1) for cluster in group}
-    keywords = [
-        ", ".join(vocabulary[i] for i in np.argsort(-(sizes[group] @ centres[group]), kind="stable")[:KEYWORDS])
-        for group in themes
-    ]
-    theme_id = F.lit([theme_ids.get(cluster, 1) for cluster in range(len(centres))])[F.col("prediction")]
-    themed = model.transform(encoder.transform(worded)).withColumn("theme_id", theme_id)
-    return themed.withColumn("keywords", F.element_at(F.lit(keywords), F.col("theme_id")))
+    themes = enumerate(_unite_clusters(centres, sizes), start=1)
+    theme_ids = {cluster: number for number, group in themes for cluster in group}
+    theme_id = F.lit([theme_ids.get(cluster, NO_THEME) for cluster in range(len(centres))])[F.col("prediction")]
+    return model.transform(encoder.transform(sentences)).select(*sentences.columns, theme_id.alias("theme_id"))
+
+
+def _keywords(clustered: DataFrame) -> DataFrame:
+    """(theme_id, keywords): each theme's most used words. A word used once shows nothing that recurs."""
+    uses = clustered.select("theme_id", F.explode("terms").alias("term")).groupBy("theme_id", "term").count()
+    leading = top_per_group(uses.where("count > 1"), ["theme_id"], [F.desc("count"), "term"], KEYWORDS)
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "term")))["term"]
+    return leading.groupBy("theme_id").agg(in_order.alias("keywords"))
+
+
+def _with_themes(sentences: DataFrame) -> DataFrame:
+    """Give every sentence its ``theme_id`` and the theme's ``keywords``."""
+    has_words = F.array_size("terms") > 0
+    clustered = checkpoint(stack([_clustered(sentences.where(has_words)), sentences.where(~has_words)]))
+    fits = F.arrays_overlap("terms", "keywords")
+    return clustered.join(F.broadcast(_keywords(clustered)), "theme_id", "left").withColumns(
+        {
+            "theme_id": F.when(fits, F.col("theme_id")).otherwise(NO_THEME),
+            "keywords": F.when(fits, F.array_join("keywords", ", ")).otherwise(NO_KEYWORDS),
+        }
+    )
 
 
 def discover_themes(contracts: DataFrame, details: DataFrame) -> DataFrame:
@@ -88,15 +108,10 @@ def discover_themes(contracts: DataFrame, details: DataFrame) -> DataFrame:
     A contract counts in full under each of its themes. ``budget_share`` is the region's part of the theme's budget.
     Themes are numbered from the most mentioned.
     """
-    sentences, sentence_count = checkpoint_counted(_sentences(contracts, details))
-    vocabulary = Vocabulary(VOCABULARY_SIZE, max(2, MIN_WORD_SHARE * sentence_count)).learn(sentences, "terms")
-    if not vocabulary:
-        return contracts.sparkSession.createDataFrame([], RESULT_SCHEMA)
-
     place = ["theme_id", "keywords", "region"]
     theme_budget = F.sum("affected_budget").over(Window.partitionBy("theme_id"))
     return (
-        _with_themes(sentences, vocabulary)
+        _with_themes(checkpoint(_sentences(contracts, details)))
         .groupBy(*place, "contract_id", "budget")
         .agg(F.count("*").alias("mentions"), F.min("sentence").alias("example"))
         .groupBy(*place)

@@ -81,3 +81,16 @@ def test_every_awkward_contract_gets_a_finite_score_and_a_rank_of_its_own(spark,
     found = anomalies.unusual_contract_scores(spark, awkward_dir).toPandas().sort_values("audit_rank")
     assert list(found.audit_rank) == list(range(1, published_contracts(spark, awkward_dir).count() + 1))
     assert np.isfinite(found.score).all() and found.score.is_monotonic_decreasing
+
+
+def test_every_sentence_is_reported_and_a_rare_matter_gets_its_own_theme(spark):
+    remarks = ["Heavy rain stopped the work. " * 1000, "Fossils unearthed. Fossils unearthed!", "Zebra. It is. 42. ?"]
+    found = themes.discover_themes(
+        published_table(spark, *[contract(str(n)) for n in range(3)]),
+        detail_table(spark, *[{"contractid": str(n), "remarks": text} for n, text in enumerate(remarks)]),
+    )
+    assert by_key(found, "keywords", "mention_count") == {
+        "heavy, rain, stopped, work": 1000,
+        "fossils, unearthed": 2,
+        themes.NO_KEYWORDS: 4,
+    }
