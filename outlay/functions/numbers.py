@@ -15,6 +15,8 @@ _YEAR_NUMBER = rf"\A\s*({_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,3}})?)\s*\z"
 
 # Millionths of a larger amount would not fit a long. A double of this size barely resolves cents anyway.
 LARGEST_EXACT = 9e12
+# Up to this size a sum of the larger amounts joins the exact one as a decimal; beyond it, both are added as doubles.
+_LARGEST_DECIMAL_TOTAL = 1e17
 _PIECE_BITS = 21
 
 
@@ -115,7 +117,26 @@ def repeatable_sum(value: Column) -> Column:
     return F.coalesce(exact + inexact, exact, inexact)
 
 
-def mean_to_tenths(total: Column, count: Column) -> Column:
+def _decimal_mean(total: Column, count: Column) -> Column:
     """A decimal sum over a count to one decimal, halves away from zero, without rounding any earlier digit."""
     tenths = F.call_function("div", F.abs(total) * 20 + count, F.nullif(count * 2, F.lit(0)))
     return F.when(total < 0, -tenths).otherwise(tenths) * F.lit(Decimal("0.1"))
+
+
+def _whole_sum(exact: Column, inexact: Column) -> tuple[Column, Column]:
+    """An exact and an inexact sum together: as a decimal, which is null if they do not fit one, and as a double."""
+    fitting = F.when(F.abs(inexact) < _LARGEST_DECIMAL_TOTAL, inexact).cast("decimal(24,6)")
+    decimal = F.when(inexact.isNull(), exact).otherwise(F.zeroifnull(exact) + fitting)
+    return decimal, F.zeroifnull(to_double(exact)) + inexact
+
+
+def sum_to_cents(exact: Column, inexact: Column) -> Column:
+    """An :func:`exact_sum` plus the sum of the :func:`inexact_part`, as a double rounded to two decimals."""
+    decimal, double = _whole_sum(exact, inexact)
+    return F.coalesce(to_double(F.round(decimal, 2)), double)
+
+
+def mean_to_tenths(exact: Column, inexact: Column, count: Column) -> Column:
+    """The mean of ``count`` values from both parts of their sum, as a double rounded to one decimal."""
+    decimal, double = _whole_sum(exact, inexact)
+    return F.coalesce(to_double(_decimal_mean(decimal, count)), F.round(F.try_divide(double, count), 1))

@@ -62,7 +62,7 @@ def test_an_exact_sum_equals_the_decimal_one_even_beyond_the_range_of_a_long(spa
 
 def test_a_mean_to_tenths_is_rounded_only_once(spark):
     sums = [(Decimal("0.149999"), 3), (Decimal("0.15"), 3), (Decimal("-0.15"), 3), (None, 0)]
-    means = numbers.mean_to_tenths(F.col("total"), F.col("n"))
+    means = numbers.mean_to_tenths(F.col("total"), F.lit(None).cast("double"), F.col("n"))
     assert column(table(spark, sums, "total decimal(28,6), n bigint"), means.cast("double")) == [0, 0.1, -0.1, None]
 
 
