@@ -4,11 +4,13 @@ from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from outlay.operators import network
+from outlay.operators import cliques, components, joins, network
 from outlay.operators.components import connected_components
+from outlay.sources import workspace
 from tests import graphs
-from tests.builders import by_key, table
+from tests.builders import by_key, column, table
 
 NODES = range(60)
 TEAMS = "members array<bigint>, weight bigint"
@@ -34,6 +36,7 @@ def graph(spark, request, monkeypatch, teams):
     if request.param:
         monkeypatch.setattr(network, "ARCS_PER_SHARD", 4)
         monkeypatch.setattr(network, "LARGEST_LISTED_TEAM", 2)
+        monkeypatch.setattr(cliques, "CIRCLES_PER_TILE", 1)
     return network.Network(table(spark, teams, TEAMS))
 
 
@@ -90,3 +93,37 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_no_links_give_no_components(spark):
     assert connected_components(table(spark, [], "a bigint, b bigint")).collect() == []
+
+
+def test_a_hub_is_relabelled_by_many_tasks_even_if_nothing_fits_a_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(workspace, "ROWS_FOR_ONE_TASK", 0)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    largest_tasks = []
+
+    def measured(*arguments):
+        joined = joins.look_up_sized(*arguments)
+        largest_tasks.extend(column(joined.groupBy(F.spark_partition_id()).count(), "count"))
+        return joined
+
+    monkeypatch.setattr(components, "look_up_sized", measured)
+    star = spark.range(1, 8001, 1, 8).select(F.lit(0).cast("bigint").alias("a"), F.col("id").alias("b"))
+    assert connected_components(star).groupBy("component").count().select("count").collect() == [(8001,)]
+    assert max(largest_tasks) <= 4000
+
+
+def test_overlapping_large_teams_store_rows_only_in_proportion_to_their_memberships(spark, monkeypatch):
+    teams = [([node for node in range(1, 512) if node >> bit & 1], 1) for bit in range(9)]
+    sizes, store = [], DataFrame.checkpoint
+
+    def measured(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(DataFrame, "checkpoint", measured)
+    graph = network.Network(table(spark, teams, TEAMS))
+    hops = by_key(graph.distances(table(spark, [(1,)], "node bigint")), "node", "hops")
+    assert hops == {node: 0 if node == 1 else 2 - node % 2 for node in range(1, 512)}
+    assert by_key(graph.nodes, "node", "degree") == {node: 511 - 2 ** (9 - node.bit_count()) for node in range(1, 512)}
+    assert max(sizes) <= 9 * 256
