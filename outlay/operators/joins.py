@@ -18,9 +18,14 @@ ROWS_PER_SLICE = 256
 _BYTES_PER_VALUE = 16
 
 
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether a side of this measured size may be broadcast."""
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a side of measured size for broadcast if it is small. A larger one is left to a shuffle join."""
-    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(measured_bytes) else rows
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
@@ -52,7 +57,7 @@ def revise(rows: DataFrame, changes: DataFrame, key: str, combine: Callable[[Dat
     If the changed keys fit a broadcast, all other rows pass through without being shuffled.
     """
     changed, size = checkpoint_sized(changes.select(key).distinct())
-    if size > BROADCAST_BYTES:
+    if not fits_broadcast(size):
         return combine(rows.unionByName(changes))
     touched, untouched = (rows.join(F.broadcast(changed), key, how) for how in ("left_semi", "left_anti"))
     return stack([combine(changes.unionByName(touched)), untouched])
@@ -83,7 +88,7 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
 
 def look_up_sized(rows: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: str = "left") -> DataFrame:
     """:func:`look_up` in a table that is already stored, and whose size in bytes is known."""
-    if size <= BROADCAST_BYTES:
+    if fits_broadcast(size):
         return attach(rows, F.broadcast(lookup), keys, how)
 
     hot_keys = F.broadcast(_most_frequent(rows, keys).select(*keys))

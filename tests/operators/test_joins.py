@@ -49,3 +49,12 @@ def test_filling_years_keeps_keys_whose_years_all_lie_outside_the_range(spark):
     totals = table(spark, [("a", 2021, 5), ("b", 1999, 7), ("b", None, 1)], "key string, year int, n int")
     filled = fill_years(totals, ["key"], "year", 2020, 2021)
     assert sorted(filled.collect()) == [("a", 2020, 0), ("a", 2021, 5), ("b", 2020, 0), ("b", 2021, 0)]
+
+
+def test_a_salted_join_deals_a_hot_key_over_many_tasks_and_loses_no_match(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(9000).select("id", F.when(F.col("id") < 8990, 0).otherwise(F.col("id")).alias("key"))
+    other = table(spark, [(0, "a"), (0, "b"), (8999, "c"), (-1, "d")], "key bigint, value string")
+    joined = joins.salted_join(rows, other, ["key"], spread_by=F.col("id"))
+    assert by_key(joined.groupBy("value").count(), "value", "count") == {"a": 8990, "b": 8990, "c": 1}
+    assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 9000
