@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from outlay.plans.publishing import lay_out_csv_export
 from outlay.registry import query
 from outlay.schemas import RAW_CONTRACTS
 from outlay.sources import csv
-from outlay.sources.tables import choose_source, dataset_path, is_csv, read_table, scan_parquet
-from outlay.sources.workspace import checkpoint_measured
+from outlay.sources.tables import choose_source, dataset_path, read_table, scan_parquet, scan_unconverted
 
 BUSINESS_KEY = "contractid"
 SIDE_TABLES = ("contract_details", "contract_updates", "lineitem", "documents", "embeddings")
@@ -24,27 +23,26 @@ _MISSING = ("null_count", "blank_count")
 _DUPLICATES = ("duplicate_rows", "duplicate_keys")
 
 
-def audit_csv(spark: SparkSession, path: str, key: str = BUSINESS_KEY, names: Sequence[str] | None = None) -> DataFrame:
-    """Audit CSV files as text, and report for each column the narrowest type that all its values fit.
+def audit_csv(fields: DataFrame, key: str = BUSINESS_KEY) -> DataFrame:
+    """Audit CSV records as text, and report for each column the narrowest type that all its values fit.
 
-    A number or date column that comes out as ``string`` holds at least one misfit. Records with the wrong number
-    of fields count only in ``skipped_records``.
+    A number or date column that comes out as ``string`` holds at least one misfit. Records with broken quoting or
+    the wrong number of fields count only in ``skipped_records``.
     """
-    fields, measured = checkpoint_measured(csv.scan_fields(spark, path, names), ragged=F.count(csv.RAGGED_TEXT))
     records = csv.whole_records(fields)
     types = F.lit([profiling.type_name(field.dataType) for field in csv.infer_schema(records)])
     return profiling.audit(records, key).withColumns(
         {
             "column_type": F.element_at(types, F.col("column_position")),
-            "skipped_records": F.lit(measured["ragged"]).cast("bigint"),
+            "skipped_records": fields.agg(F.count(csv.MALFORMED)).scalar(),
         }
     )
 
 
 def audit_source(spark: SparkSession, raw_dir: str, source: str | None = None, key: str = BUSINESS_KEY) -> DataFrame:
     """Audit ``source``, else the raw area's CSV if there is one, else its Parquet."""
-    path = choose_source(spark, source, raw_candidates(raw_dir))
-    return audit_csv(spark, path, key) if is_csv(path) else profiling.audit(scan_parquet(spark, path), key)
+    rows = scan_unconverted(spark, choose_source(spark, source, raw_candidates(raw_dir)))
+    return audit_csv(rows, key) if csv.is_fields(rows) else profiling.audit(rows, key)
 
 
 def audit_tables(tables: Mapping[str, DataFrame], key: str = BUSINESS_KEY) -> DataFrame:
@@ -64,7 +62,7 @@ def audit_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the folder's CSV export, with types inferred from all of its records."""
     path, rejected = lay_out_csv_export(spark, data_dir)
     skipped = (F.col("skipped_records") + rejected.count()).alias("skipped_records")
-    report = audit_csv(spark, path, names=RAW_CONTRACTS.names)
+    report = audit_csv(csv.scan_fields(spark, path, RAW_CONTRACTS.names))
     return report.select("column_name", "column_type", *_MISSING, "total_rows", skipped, *_DUPLICATES)
 
 

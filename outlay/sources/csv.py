@@ -1,8 +1,7 @@
 """CSV files with a header, whose double-quoted fields may hold delimiters, quotes and line breaks.
 
 Fields are first read as text and typed afterwards, because Spark's own conversion is too forgiving for an audit:
-it takes ``1d`` and ``NaN`` for numbers and ``2023-1-5`` for a date. A file with line breaks inside its fields cannot
-be split, so a large export should arrive as many files.
+it takes ``1d`` and ``NaN`` for numbers and ``2023-1-5`` for a date, and it accepts any quoting.
 """
 
 from __future__ import annotations
@@ -17,29 +16,29 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 from outlay.functions.numbers import DECIMAL_NUMBER
 from outlay.functions.text import is_json_object, names_where
 from outlay.operators.shaping import top_level
+from outlay.sources.csv_records import Grammar, scan_records
 
-# White space is kept, and an empty field is null whether it is quoted or not.
-DIALECT = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 DELIMITERS = (",", ";", "\t", "|")
-# Holds the text of a record with the wrong number of fields, and null for every other.
-RAGGED_TEXT = "_ragged_text"
+# Holds (csv_text, reason) for a record with broken quoting or the wrong number of fields, and null for every other.
+MALFORMED = "_malformed"
 # The types that a column can be inferred to have, in order of preference. Text is the last resort.
 INFERRED_TYPES = (LongType(), DoubleType(), DateType())
 
-_BYTE_ORDER_MARK = "\ufeff"
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_SOUND_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_BYTE_ORDER_MARK = "﻿"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
+# A field's text. White space is kept, and an empty field is null whether it is quoted or not.
+_UNQUOTED = """nullif(if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0}), '')"""
 
 
 def write_records(records: DataFrame, text: str, header: Sequence[str], folder: str) -> DataFrame:
     """Lay ready-made record texts out as headed CSV files, one per partition, and return the rows left out.
 
-    Those are the records that no CSV file can hold: an unclosed quote would swallow the records after it, and
-    a blank line would not be seen at all.
+    Malformed records are written too, unless no reader could tell where they end: the empty ones, and those with
+    broken quoting that leave a quote open or hold a line break.
     """
-    fits_a_file = F.col(text).rlike(_SOUND_RECORD) & F.col(text).rlike(r"[^\x00-\x20]")
+    record, grammar = F.col(text), Grammar()
+    fits_a_file = (record != "") & (grammar.is_sound(record) | ~(record.rlike(r"[\r\n]") | grammar.opens(record)))
     opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
     lines = records.where(fits_a_file).select(F.concat_ws("\n", F.when(opens_file, ",".join(header)), text))
     lines.write.option("maxRecordsPerFile", 0).text(folder)
@@ -54,19 +53,27 @@ def _detect_delimiter(spark: SparkSession, path: str) -> str:
 
 
 def scan_fields(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
-    """Read every field as text, plus :data:`RAGGED_TEXT`.
+    """Read every field as text, plus :data:`MALFORMED`. The result is stored, so further passes parse nothing.
 
     The header supplies the column names and the delimiter. Given ``names``, it is skipped and commas are assumed.
     """
-    dialect = DIALECT if names else {**DIALECT, "sep": _detect_delimiter(spark, path)}
-    names = names or [name.removeprefix(_BYTE_ORDER_MARK) for name in spark.read.options(**dialect).csv(path).columns]
-    schema = StructType([StructField(name, StringType()) for name in [*names, RAGGED_TEXT]])
-    return spark.read.options(**dialect, columnNameOfCorruptRecord=RAGGED_TEXT).schema(schema).csv(path)
+    grammar = Grammar() if names else Grammar(_detect_delimiter(spark, path))
+    if not names:
+        header = spark.read.csv(path, sep=grammar.delimiter, header=True, multiLine=True, escape='"')
+        names = [name.removeprefix(_BYTE_ORDER_MARK) for name in header.columns]
+    values = [F.expr(_UNQUOTED.format(f"fields[{position}]")).alias(name) for position, name in enumerate(names)]
+    malformed = F.when(F.isnotnull("reason"), F.struct("csv_text", "reason")).alias(MALFORMED)
+    return scan_records(spark, path, grammar, len(names)).select(*values, malformed)
+
+
+def is_fields(source: DataFrame) -> bool:
+    """Whether a table holds CSV records as text, as :func:`scan_fields` gives them."""
+    return MALFORMED in source.columns
 
 
 def whole_records(fields: DataFrame) -> DataFrame:
-    """The records of :func:`scan_fields` that have the right number of fields."""
-    return fields.where(F.col(RAGGED_TEXT).isNull()).drop(RAGGED_TEXT)
+    """The records of :func:`scan_fields` that have sound quoting and the right number of fields."""
+    return fields.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
@@ -107,16 +114,14 @@ def _record_text(fields: DataFrame) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike(r'(?U)[",\r\n]|\A\s|\s\z'), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
-    values = [quoted(top_level(name)) for name in fields.columns if name != RAGGED_TEXT]
-    return F.coalesce(RAGGED_TEXT, F.concat_ws(",", *values))
+    values = [quoted(top_level(name)) for name in fields.columns if name != MALFORMED]
+    return F.coalesce(F.col(MALFORMED)["csv_text"], F.concat_ws(",", *values))
 
 
 def split_malformed(fields: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Split :func:`scan_fields` into the records that fit ``schema``, typed, and the rest as (csv_text, reason)."""
     misfits = names_where({field.name: _is_misfit(field.name, field.dataType) for field in schema})
-    reason = F.when(F.col(RAGGED_TEXT).isNotNull(), "wrong number of fields").otherwise(
-        F.concat(F.lit("unreadable "), F.nullif(misfits, F.lit("")))
-    )
+    reason = F.coalesce(F.col(MALFORMED)["reason"], F.concat(F.lit("unreadable "), F.nullif(misfits, F.lit(""))))
     malformed = fields.where(reason.isNotNull()).select(_record_text(fields).alias("csv_text"), reason.alias("reason"))
     return _typed(fields.where(reason.isNull()), schema), malformed
 
@@ -128,7 +133,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """
     fields = scan_fields(spark, path)
     misfits = [_is_misfit(field.name, field.dataType) for field in schema or ()]
-    malformed = F.array_contains(F.array(F.col(RAGGED_TEXT).isNotNull(), *misfits), True)
+    malformed = F.array_contains(F.array(F.col(MALFORMED).isNotNull(), *misfits), True)
     schema = schema or infer_schema(whole_records(fields))
     complaint = F.concat(F.lit("malformed CSV record: "), _record_text(fields))
     return _typed(fields.where(F.assert_true(~malformed, complaint).isNull()), schema)

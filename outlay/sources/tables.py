@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from outlay.schemas import SOURCE_TABLES
 from outlay.sources import files
-from outlay.sources.csv import scan_csv
+from outlay.sources.csv import scan_csv, scan_fields, split_malformed
 
 # A scan is spread out if it has at least this many cores for each row group, and a group of at least this many rows.
 CORES_PER_ROW_GROUP = 4
@@ -22,14 +22,25 @@ def dataset_path(folder: str, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def fields_path(folder: str, name: str) -> str:
+    """Where the dataset called ``name`` lies if it came as CSV and is kept as text fields."""
+    return dataset_path(folder, f"{name}.fields")
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file, folder or glob. Declaring the schema saves the job that would look it up."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table of a data folder, with its declared schema if it has one."""
-    return scan_parquet(spark, dataset_path(data_dir, name), SOURCE_TABLES.get(name))
+    """Read one table of a data folder, with its declared schema if it has one.
+
+    Of a table that is kept as CSV fields, these are the well-formed records.
+    """
+    schema, as_fields = SOURCE_TABLES.get(name), fields_path(data_dir, name)
+    if schema and files.exists(spark, files.join(as_fields, files.SUCCESS_MARKER)):
+        return split_malformed(scan_parquet(spark, as_fields), schema)[0]
+    return scan_parquet(spark, dataset_path(data_dir, name), schema)
 
 
 def spread_if_unsplittable(scan: DataFrame) -> DataFrame:
@@ -68,6 +79,11 @@ def scan_source(spark: SparkSession, explicit: str | None, candidates: Sequence[
     return scan_csv(spark, path) if is_csv(path) else scan_parquet(spark, path)
 
 
+def scan_unconverted(spark: SparkSession, path: str) -> DataFrame:
+    """Read a source without changing any value: Parquet with its own schema, CSV as text fields."""
+    return scan_fields(spark, path) if is_csv(path) else scan_parquet(spark, path)
+
+
 def _check_replaceable(rows: DataFrame, path: str) -> None:
     """Refuse to write over the rows' own input, or over anything that is not a dataset written by Spark."""
     spark = rows.sparkSession
@@ -82,10 +98,11 @@ def _check_replaceable(rows: DataFrame, path: str) -> None:
             raise ValueError(f"{path} is an input of the rows that would replace it")
 
 
-def write_dataset(rows: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
+def write_dataset(rows: DataFrame, path: str, compression: str = "snappy", folders_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet in place of any earlier edition of the dataset, and reopen them."""
     _check_replaceable(rows, path)
-    rows.write.parquet(path, mode="overwrite", compression=compression)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=folders_by, compression=compression)
     return scan_parquet(rows.sparkSession, path, rows.schema)
 
 

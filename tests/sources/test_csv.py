@@ -1,11 +1,13 @@
 import datetime
+import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from outlay.sources import csv
-from tests.builders import column, table
+from tests.builders import column, csv_line, table
 
 
 @pytest.fixture
@@ -64,3 +66,41 @@ def test_records_laid_out_over_several_files_read_back_whole(spark, tmp_path):
     folder = str(tmp_path / "export.csv")
     assert column(csv.write_records(records, "text", ["n", "note"], folder), "text") == ['20,"unclosed']
     assert sorted(csv.scan_csv(spark, folder).collect()) == [(n, "line\nbreak") for n in range(20)]
+
+
+def records_and_faults(spark, path):
+    fields = csv.scan_fields(spark, path)
+    faults = fields.where(f"{csv.MALFORMED} IS NOT NULL").select(f"{csv.MALFORMED}.*")
+    return Counter(map(tuple, csv.whole_records(fields).collect())), Counter(map(tuple, faults.collect()))
+
+
+def test_broken_quoting_spoils_only_its_own_line(spark, csv_file):
+    # The broken records are made up for the test.
+    broken = ['1,ab"c', '2,"abc"def', '3,"never closed']
+    sound = "".join(f"{n},plain\r\n" for n in range(50))
+    records, faults = records_and_faults(spark, csv_file("\r\n".join(["id,note", '0,"a\r\nb"', *broken, sound])))
+    assert records == Counter([("0", "a\r\nb"), *((str(n), "plain") for n in range(50))])
+    assert faults == {(text, "broken quoting"): 1 for text in broken}
+
+
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, csv_file):
+    records, faults = records_and_faults(spark, csv_file('a,b\n1,"open\n2,kept\n3 inches",x\n4,"two\nlines",ragged\n'))
+    assert records == {("2", "kept"): 1}
+    assert dict(list(faults)) == {
+        '1,"open': "broken quoting",
+        '3 inches",x': "broken quoting",
+        '4,"two\nlines",ragged': "wrong number of fields",
+    }
+
+
+@pytest.mark.parametrize("pieces", [["a", "b,c", "\n", "\r\n", '"', ",", "long " * 40], ["\nx,y\n"]])
+def test_one_file_is_read_by_many_tasks_wherever_its_splits_cut_the_records(spark, csv_file, configure, pieces):
+    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
+    draw = random.Random(1)
+    rows = [(str(n), "".join(draw.choices(pieces, k=draw.randint(1, 4)))) for n in range(80)]
+    rows += [("longer than several splits", "1,2\n" * 500), ("last", "x")]
+    path = csv_file("\n".join(["id,note", *(csv_line(dict(enumerate(row))) for row in rows)]))
+    assert spark.read.text(path).rdd.getNumPartitions() > 5
+    fields = csv.scan_fields(spark, path)
+    configure({"spark.sql.files.maxPartitionBytes": "128m"})
+    assert Counter(map(tuple, fields.collect())) == Counter((*row, None) for row in rows)
