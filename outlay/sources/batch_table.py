@@ -6,12 +6,14 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outlay.operators.joins import revise
 from outlay.sources import files
 from outlay.sources.tables import write_dataset
+from outlay.sources.workspace import cached
 
 Combine = Callable[[DataFrame], DataFrame]
 Check = Callable[[DataFrame], None]
@@ -19,7 +21,10 @@ Check = Callable[[DataFrame], None]
 COMMIT_MARKER = "_COMMITTED"
 # This many folders that cover equally many versions are compacted into one.
 COMPACT_AFTER = 16
+# In a table that is searched by key, this is about the most rows that looking one key up reads of each folder.
+ROWS_PER_BUCKET = 250_000
 
+_BUCKET = "_bucket"
 _PART_NAME = re.compile(r"versions-([0-9]+)-([0-9]+)")
 
 
@@ -37,7 +42,7 @@ class BatchTable:
     and writing a committed version again does nothing, so a batch replayed after a stop counts once.
 
     Folders are compacted in tiers. After n versions a reader opens O(log n) of them, and no row has been rewritten
-    more often than that. Superseded folders stay for readers that still use them.
+    more often than that.
     """
 
     def __init__(
@@ -47,13 +52,22 @@ class BatchTable:
         schema: StructType | str,
         combine: Combine | None = None,
         key: str | None = None,
+        searched_by: str | None = None,
+        versions_kept: int | None = None,
     ) -> None:
-        """With a ``key`` within which ``combine`` works, only the keys that have changes are combined again."""
+        """With a ``key`` within which ``combine`` works, only the keys that have changes are combined again.
+
+        A table that is ``searched_by`` a column is stored in hash buckets of it; see :meth:`rows_near`. With
+        ``versions_kept``, a folder that this object wrote is removed that many versions after it was superseded.
+        """
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.combine = combine
         self.key = key
+        self.searched_by = searched_by
+        self.versions_kept = versions_kept
+        self._own_parts: list[_Part] = []
 
     def _committed(self, before: int | None = None) -> list[_Part]:
         """The fewest committed folders that cover the table, newest first."""
@@ -73,13 +87,40 @@ class BatchTable:
         path = files.join(self.folder, f"versions-{first:08d}-{last:08d}")
         if self._is_committed(path):
             return
-        written = write_dataset(rows, path)
+        is_new = not files.exists(self.spark, path)
+        written = self._write_buckets(rows, path) if self.searched_by else write_dataset(rows, path)
         if check:
             check(written)
         files.touch(self.spark, files.join(path, COMMIT_MARKER))
+        if is_new:
+            self._own_parts.append(_Part(first, last, path))
+
+    def _remainder(self, bucket_count: int) -> Column:
+        return F.pmod(F.xxhash64(self.searched_by), F.lit(bucket_count))
+
+    def _write_buckets(self, rows: DataFrame, path: str) -> DataFrame:
+        """Write a power of two of buckets. They are numbered from that power, so that any of them reveals it."""
+        with cached(rows):
+            bucket_count = 2 ** (rows.count() // ROWS_PER_BUCKET).bit_length()
+            numbered = rows.withColumn(_BUCKET, bucket_count + self._remainder(bucket_count))
+            gathered = numbered.hint("rebalance", _BUCKET) if bucket_count > 1 else numbered
+            return write_dataset(gathered, path, folders_by=_BUCKET).drop(_BUCKET)
+
+    def _scan_folders(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+        return self._scan_folders([part.path for part in parts])
+
+    def _retire(self, version: int) -> None:
+        """Remove this object's folders that no kept version needs. The starting state is always needed."""
+        if self.versions_kept is None:
+            return
+        oldest_kept = version - self.versions_kept
+        if old := [part for part in self._own_parts if 0 < part.last <= oldest_kept]:
+            for part in set(old) - set(self._committed(before=oldest_kept + 1)):
+                files.remove_own_folder(self.spark, part.path)
+                self._own_parts.remove(part)
 
     def _compact(self, version: int) -> None:
         """Rewrite the widest tier that ends with this version, if any does."""
@@ -101,6 +142,20 @@ class BatchTable:
         """The rows of the folders that end between two versions, not yet combined, so that they can be narrowed."""
         return self._scan([part for part in self._committed(before) if part.last > after])
 
+    def rows_near(self, keyed: DataFrame, before: int | None = None) -> DataFrame:
+        """The :meth:`stored_rows` of those buckets that the keys of ``keyed`` fall into. No other file is opened."""
+        buckets = [
+            (files.join(part.path, name), int(name.removeprefix(f"{_BUCKET}=")))
+            for part in self._committed(before)
+            for name in files.list_names(self.spark, part.path)
+            if name.startswith(f"{_BUCKET}=")
+        ]
+        counts = {2 ** (number.bit_length() - 1) for _, number in buckets}
+        finest = max(counts, default=1)
+        remainders = keyed.select(self._remainder(finest)).distinct().collect() if finest > 1 else [(0,)]
+        wanted = {count + remainder % count for (remainder,) in remainders for count in counts}
+        return self._scan_folders([folder for folder, number in buckets if number in wanted])
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was ``before`` a version."""
         parts = self._committed(before)
@@ -117,7 +172,9 @@ class BatchTable:
             raise ValueError("version 0 is reserved for the state that a table starts from")
         self._write(version, version, changes, check)
         self._compact(version)
+        self._retire(version)
 
     def replace(self, version: int, state: DataFrame, check: Check | None = None) -> None:
         """Make ``state`` the whole table from this version on."""
         self._write(0, version, state, check)
+        self._retire(version)

@@ -85,6 +85,12 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself created in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing path is refused, never adopted."""
     file_system, location = _locate(spark, path)

@@ -22,6 +22,8 @@ from outlay.streaming.copies import collapse_copies, with_running_counts
 
 # The version under which a job stores what it starts from. Batch n becomes version n + 1.
 STARTING_VERSION = 0
+# For this many batches a superseded folder stays, for a batch that is replayed and for readers that still use it.
+VERSIONS_KEPT = 8
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 MIN_REPLAY_FILE_ROWS = 20_000
@@ -93,10 +95,15 @@ class StreamJob(ABC):
         """The job's result as of its last finished batch, read from storage."""
 
     def table(
-        self, name: str, schema: StructType | str, combine: Combine | None = None, key: str | None = None
+        self,
+        name: str,
+        schema: StructType | str,
+        combine: Combine | None = None,
+        key: str | None = None,
+        searched_by: str | None = None,
     ) -> BatchTable:
         """One of the job's tables."""
-        return BatchTable(self.spark, files.join(self.folder, name), schema, combine, key)
+        return BatchTable(self.spark, files.join(self.folder, name), schema, combine, key, searched_by, VERSIONS_KEPT)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.identity:

@@ -54,8 +54,9 @@ class StatusChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.reports = self.table("reports", f"{self._REPORT}, reported_on date")
-        self.runs = self.table("runs", f"{self._RUN}, version int, withdrawn boolean", _standing_runs)
+        self.reports = self.table("reports", f"{self._REPORT}, reported_on date", searched_by="contract_id")
+        runs = f"{self._RUN}, version int, withdrawn boolean"
+        self.runs = self.table("runs", runs, _standing_runs, searched_by="contract_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reports = valid_reports(stream).where(F.col("status") != UNKNOWN_LABEL)
@@ -65,14 +66,15 @@ class StatusChanges(StreamJob):
         """The stored reports of the ``reopened`` contracts from their ``since`` on, each once."""
         # Parquet statistics on the date let the scan skip everything from before the batch's first day.
         first_day = reopened.agg(F.min("since").cast("date")).first()[0]
-        recent = self.reports.read(before=version + 1).where(F.col("reported_on") >= first_day).drop("reported_on")
+        nearby = self.reports.rows_near(reopened, before=version + 1)
+        recent = nearby.where(F.col("reported_on") >= first_day).drop("reported_on")
         return look_up(recent, reopened, ["contract_id"], "inner").where(_is_reopened()).distinct()
 
     def store(self, batch: DataFrame, version: int) -> None:
         self.reports.append(version, batch.withColumn("reported_on", F.col("reported_at").cast("date")))
         reopened = checkpoint(batch.groupBy("contract_id").agg(F.min("reported_at").alias("since")))
         reports = self._reports_since(reopened, version)
-        runs = _standing_runs(look_up(self.runs.stored_rows(before=version), reopened, ["contract_id"], "inner"))
+        runs = _standing_runs(look_up(self.runs.rows_near(reopened, version), reopened, ["contract_id"], "inner"))
         last_standing = first_per_group(runs.where(~_is_reopened()), ["contract_id"], [*map(F.desc, REPORT_ORDER)])
         redrawn = _run_starts(reports.unionByName(last_standing.select(*reports.columns)))
         corrections = stack([redrawn.withColumn("withdrawn", F.lit(False)), runs.withColumn("withdrawn", F.lit(True))])
@@ -93,17 +95,17 @@ class StatusChanges(StreamJob):
 class StalledContracts(StreamJob):
     """Keeps a watch list of unfinished contracts without progress for 60 days, measured on the feed's own clock.
 
-    The state is one small row per contract. Every batch moves the deadline, so the list is redrawn from all of them.
+    A batch stores one small row for each of its contracts. The deadline is applied when the list is read, so it moves
+    for all contracts with every batch, although none of the others is touched.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.watch_list = self.table(
-            "watch_list",
+        self.standings = self.table(
+            "standings",
             "contract_id string, status string, best_progress double, best_since timestamp_ntz, "
-            "last_reported_at timestamp_ntz, reason string",
+            "last_reported_at timestamp_ntz, version int",
+            lambda standings: first_per_group(standings, ["contract_id"], [F.desc("version")]),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -119,14 +121,14 @@ class StalledContracts(StreamJob):
         )
 
     def store(self, batch: DataFrame, version: int) -> None:
-        deadline = batch.agg(F.max("last_reported_at") - STALLED_AFTER).scalar()
-        unfinished = ~F.col("status").isin(COMPLETED, TERMINATED) & (F.col("best_progress") < 100)
-        reason = F.when(F.col("last_reported_at") <= deadline, "silent").otherwise("no_progress")
-        stalled = batch.where(unfinished & (F.col("best_since") <= deadline))
-        self.watch_list.replace(version, stalled.withColumn("reason", reason))
+        self.standings.append(version, batch.withColumn("version", F.lit(version)))
 
     def result(self) -> DataFrame:
-        return self.watch_list.read()
+        standings = self.standings.read().drop("version")
+        deadline = standings.agg(F.max("last_reported_at") - STALLED_AFTER).scalar()
+        unfinished = ~F.col("status").isin(COMPLETED, TERMINATED) & (F.col("best_progress") < 100)
+        reason = F.when(F.col("last_reported_at") <= deadline, "silent").otherwise("no_progress")
+        return standings.where(unfinished & (F.col("best_since") <= deadline)).withColumn("reason", reason)
 
 
 def _merge_blocks(blocks: DataFrame) -> DataFrame:

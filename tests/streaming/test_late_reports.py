@@ -4,10 +4,10 @@ from itertools import count
 
 import pytest
 
-from outlay.schemas import CONTRACT_UPDATES
+from outlay.schemas import CONTRACT_UPDATES, RAW_CONTRACTS
 from outlay.streaming import current, intake, timelines
 from outlay.streaming.job import file_stream
-from tests.builders import by_key, contract, feed_day, published_table, update, write_parquet
+from tests.builders import by_key, contract, feed_day, published_table, raw_contract, update, write_parquet
 
 
 @pytest.fixture
@@ -57,3 +57,21 @@ def test_a_moved_contract_leaves_its_old_group_and_an_older_report_does_not_brin
     moved = [("North", "BRIDGES", 1, 7, 40)]
     assert deliver(job, update(1, 5, category="Bridges", budget=7.0)).collect() == moved
     assert deliver(job, update(2, 4, delay=30), update(3, 6, budget=0.0)).collect() == moved
+
+
+def test_a_batch_stores_only_the_contracts_that_it_names(spark, tmp_path, deliver):
+    job = timelines.StalledContracts(spark, str(tmp_path))
+    deliver(job, *[update(n, contractid=str(n)) for n in range(20)])
+    assert deliver(job, update(20, 60)).count() == 20
+    assert job.standings.stored_rows(after=1).count() == 1
+
+
+def test_a_contractor_enters_the_top_fifty_with_the_budgets_of_earlier_batches(spark, tmp_path):
+    job, arrivals = intake.SummaryTables(spark, str(tmp_path / "job")), tmp_path / "arrivals"
+    leaders, climber = [raw_contract(contractor=str(n), budget=10.0) for n in range(60)], raw_contract(budget=6.0)
+    for number, rows in enumerate([[*leaders, climber], [climber]]):
+        write_parquet(arrivals / f"{number}.parquet", rows)
+        summaries = job.catch_up(file_stream(spark, str(arrivals), RAW_CONTRACTS), partitions=2)
+    ranking = by_key(summaries.where("summary = 'top_contractors'"), "sort_position", "label", "total_budget")
+    assert len(ranking) == 50 and ranking[1] == ("Acme Works (1)", 12)
+    assert job.shown_sums.read().count() == 54
