@@ -1,8 +1,7 @@
 WITH picks AS (
-    SELECT region AS picked_region, category AS picked_category
-    FROM ({published})
-    GROUP BY CUBE (region, category)
-    HAVING count(*) > 0
+    SELECT picked_region, picked_category
+    FROM (SELECT region AS picked_region FROM ({published}) UNION SELECT NULL),
+        (SELECT category AS picked_category FROM ({published}) UNION SELECT NULL)
 ), filters AS (
     SELECT picks AS filter_id FROM picks
 ), selected_contracts AS (

@@ -60,6 +60,12 @@ def test_every_condition_of_a_selection_reaches_the_scan(spark, small_dir, expla
     assert pushed == columns_read(plan) == {"region", "category", "budget", "progress", "start_date"}
 
 
+def test_a_drilldown_scans_once_and_cuts_its_rankings_before_they_are_shuffled(spark, small_dir, explain):
+    plan = explain(panels.drilldown(published_files(spark, small_dir), Selection("North")))
+    steps = operators(plan)
+    assert (plan.count("ReadSchema"), steps.count("Exchange"), steps.count("WindowGroupLimit")) == (1, 2, 2)
+
+
 @pytest.mark.parametrize(
     ("source", "clean"), [("raw_contracts", cleaning.clean_strict), ("contract_updates", cleaning.valid_reports)]
 )
