@@ -16,13 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay import catalog
 from outlay.operators.gates import GateFailure
 from outlay.operators.profiling import profile_schema
-from outlay.plans import auditing, dashboard, landing, panels, publishing, refresh, rollups, search, summaries
+from outlay.plans import (
+    auditing,
+    dashboard,
+    derived,
+    landing,
+    maps,
+    panels,
+    publishing,
+    refresh,
+    rollups,
+    search,
+    summaries,
+)
 from outlay.plans.published import open_published
 from outlay.plans.releases import Releases
 from outlay.plans.selections import GLOBAL, LOCAL, Selection
-from outlay.schemas import SOURCE_TABLES
+from outlay.schemas import PUBLISHED, SOURCE_TABLES
 from outlay.session import create_session
-from outlay.sources.tables import dataset_path, read_table, scan_parquet, scan_source
+from outlay.sources.geojson import scan_region_features
+from outlay.sources.tables import read_table, scan_parquet, scan_source
+from outlay.streaming.current import CurrentContracts
 from outlay.streaming.job import file_stream
 
 log = logging.getLogger(__name__)
@@ -33,6 +47,13 @@ Commands = argparse._SubParsersAction
 # What bad data, a bad path or a bad option raises. Anything else is a defect and keeps its traceback.
 JOB_FAILURES = (GateFailure, OSError, ValueError, PySparkException, Py4JJavaError)
 
+MAP_VIEWS = {
+    "coverage": maps.region_coverage,
+    "choropleth": maps.shade_boundaries,
+    "labels": maps.match_place_labels,
+    "sites": maps.place_in_boundaries,
+}
+
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy the source datasets into the raw area, skipping those that are already there."""
@@ -54,13 +75,19 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean the raw contracts, gate them and write the published table."""
-    publishing.publish_source(spark, options.data_dir, options.output_dir or options.data_dir, options.source)
+    output_dir = options.output_dir or options.data_dir
+    if options.from_stream:
+        contracts = CurrentContracts(spark, options.from_stream).result().select(*PUBLISHED.names)
+        publishing.publish_candidate(contracts, contracts.count(), output_dir).or_raise()
+    else:
+        publishing.publish_source(spark, options.data_dir, output_dir, options.source)
+    derived.bring_up_to_date(spark, output_dir, options.data_dir)
 
 
 def _summarise(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the five summary tables from the raw contracts."""
-    raw = scan_parquet(spark, dataset_path(options.data_dir, landing.RAW_DATASET))
-    summaries.build_marts(raw, options.output_dir or options.data_dir)
+    output_dir = options.output_dir or options.data_dir
+    summaries.build_marts(publishing.admit_source(spark, options.data_dir, output_dir), output_dir)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -72,8 +99,8 @@ def _drilldown(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the dashboard's five panels for one selection."""
     given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Selection)}
     selection = Selection(**{name: value for name, value in given.items() if value is not None})
-    if options.stored:
-        lines = rollups.stored_drilldown(read_table(spark, options.data_dir, rollups.PANELS_DATASET), selection)
+    if options.stored and selection.scope == GLOBAL:
+        lines = rollups.stored_drilldown(derived.current_panels(spark, options.data_dir), selection)
     else:
         lines = panels.drilldown(open_published(spark, options.data_dir), selection)
     return lines.orderBy("panel", "sort_position")
@@ -87,20 +114,27 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the published contracts by how well their descriptions and remarks match some keywords."""
     if options.indexed:
-        postings = read_table(spark, options.data_dir, search.INDEX_DATASET)
+        postings = derived.current_index(spark, options.data_dir)
         matches = search.search_index(postings, [options.text], options.limit)
     else:
-        details = read_table(spark, options.data_dir, landing.DETAILS_DATASET)
+        details = derived.optional_details(spark, options.data_dir)
         matches = search.search(open_published(spark, options.data_dir), details, [options.text], options.limit)
     return matches.orderBy("sort_position")
 
 
+def _map(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Put the published contracts on the boundaries of a GeoJSON file."""
+    features = scan_region_features(spark, options.boundaries)
+    return MAP_VIEWS[options.view](contracts=open_published(spark, options.data_dir), features=features)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge deliveries of raw contract versions into a table of releases; finished ones are skipped."""
+    """Merge deliveries of raw contract versions into a published table; finished ones are skipped."""
     releases = Releases(spark, options.releases_dir)
     releases.start(read_table(spark, options.data_dir, landing.RAW_DATASET))
     for name, path in options.delivery:
         releases.merge(name, scan_parquet(spark, path))
+    derived.bring_up_to_date(spark, options.releases_dir, options.data_dir)
     return releases.changes_since_start()
 
 
@@ -149,6 +183,7 @@ def _add_refresh_commands(commands: Commands) -> None:
     audit = _add_command(commands, "audit", _audit)
     audit.add_argument("--key", default=auditing.BUSINESS_KEY, help="the column that should not repeat")
     publish = _add_command(commands, "publish", _publish, has_result=False)
+    publish.add_argument("--from-stream", metavar="JOB_DIR", help="publish the table of stream_current_contracts")
     summarise = _add_command(commands, "summarise", _summarise, has_result=False)
     refresh_all = _add_command(commands, "refresh", _refresh)
     for options in (land, refresh_all):
@@ -163,7 +198,7 @@ def _add_query_commands(commands: Commands) -> None:
     drilldown = _add_command(commands, "drilldown", _drilldown)
     drilldown.add_argument("--region")
     drilldown.add_argument("--category")
-    drilldown.add_argument("--stored", action="store_true", help="answer from the table of dashboard_stored_panels")
+    drilldown.add_argument("--stored", action="store_true", help="answer a global selection from stored panels")
     drilldown.add_argument("--scope", choices=(GLOBAL, LOCAL), help="only the local scope applies the bounds below")
     for bound in ("min", "max"):
         drilldown.add_argument(f"--budget-{bound}", type=float, metavar="MILLIONS")
@@ -177,7 +212,11 @@ def _add_query_commands(commands: Commands) -> None:
     keywords = _add_command(commands, "search", _search)
     keywords.add_argument("text")
     keywords.add_argument("--limit", type=int, default=search.RESULTS_PER_SEARCH)
-    keywords.add_argument("--indexed", action="store_true", help="answer from the table of project_search_index")
+    keywords.add_argument("--indexed", action="store_true", help="answer from a stored index")
+
+    boundaries = _add_command(commands, "map", _map)
+    boundaries.add_argument("boundaries", help="a GeoJSON feature collection, or a folder of them")
+    boundaries.add_argument("--view", choices=MAP_VIEWS, default="coverage")
 
     queries = catalog.queries()
     report = _add_command(commands, "report", _report)
@@ -188,7 +227,7 @@ def _add_query_commands(commands: Commands) -> None:
 
 def _add_feed_commands(commands: Commands) -> None:
     merge = _add_command(commands, "merge", _merge)
-    merge.add_argument("releases_dir", help="started from the data folder's raw contracts if it is empty")
+    merge.add_argument("releases_dir", help="the data folder itself, or another one to try the deliveries out in")
     merge.add_argument("delivery", type=_assignment, nargs="*", metavar="NAME=PATH")
 
     stream = _add_command(commands, "stream", _stream)

@@ -1,57 +1,127 @@
-"""Access to the published contracts of a data folder.
+"""The published contracts of a data folder: how they are kept, what they must satisfy, and access to them.
 
-A folder that holds the published table is read directly, with filters and columns pushed into the scan. In a folder
-with raw data only, the same rows are derived on the way.
+Every publication is an *edition* of its own below ``cleaned_dataset``. It becomes the current one through a single
+marker file, after it has been written and checked, so a failure at any point leaves the earlier edition in use.
+Deliveries that are merged into an edition make further *releases* of it.
+
+A folder that holds a published table is read directly, with filters and columns pushed into the scan. In a folder
+with raw data only, the same rows are derived on the way, and a row that could not be published fails the query.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.plans.cleaning import clean_strict, raw_for_cleaning
+from outlay.operators import gates
+from outlay.plans.cleaning import clean_strict, latest_versions, raw_for_cleaning
 from outlay.schemas import PUBLISHED, UNKNOWN_CONTRACTOR
 from outlay.sources import files
-from outlay.sources.tables import dataset_path, scan_parquet, write_dataset
-from outlay.sources.workspace import checkpoint, scratch_folder
+from outlay.sources.batch_table import BatchTable
+from outlay.sources.workspace import checkpoint, materialize
 
 PUBLISHED_DATASET = "cleaned_dataset"
+FIRST_RELEASE = 0
+# The published columns that must never be null.
+CORE_COLUMNS = (
+    "contract_id",
+    "category",
+    "status",
+    "region",
+    "province",
+    "contractor",
+    "budget",
+    "amount_paid",
+    "progress",
+)
 
+_EDITION_NAME = re.compile(r"edition-([0-9]{8})-[0-9a-f]+")
 
-def is_published(spark: SparkSession, data_dir: str) -> bool:
-    """Whether the folder holds a completely written published table."""
-    return files.is_complete(spark, dataset_path(data_dir, PUBLISHED_DATASET))
 
+def contract_gates() -> list[gates.Gate]:
+    """What the contracts of any release must satisfy."""
+    return [*gates.check_not_null(CORE_COLUMNS), gates.check_positive("budget"), gates.check_unique("contract_id")]
 
-def open_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's published table, read from its files. Raises if there is none."""
-    if not is_published(spark, data_dir):
+
+def publishing_gates(source_rows: int) -> list[gates.Gate]:
+    """What a table of contracts made from ``source_rows`` rows must satisfy before it becomes visible."""
+    return [gates.check_row_bounds(source_rows), *contract_gates()]
+
+
+def _edition_names(spark: SparkSession, data_dir: str) -> list[re.Match]:
+    """The editions that were begun, newest first."""
+    names = files.list_names(spark, files.join(data_dir, PUBLISHED_DATASET))
+    return list(filter(None, map(_EDITION_NAME.fullmatch, reversed(names))))
+
+
+def _edition(spark: SparkSession, data_dir: str, name: str) -> BatchTable:
+    folder = files.join(data_dir, PUBLISHED_DATASET, name)
+    return BatchTable(spark, folder, PUBLISHED, latest_versions, key="contract_id")
+
+
+def current_edition(spark: SparkSession, data_dir: str) -> BatchTable | None:
+    """The newest edition that was completed; None if nothing is published."""
+    editions = (_edition(spark, data_dir, name[0]) for name in _edition_names(spark, data_dir))
+    return next((edition for edition in editions if edition.latest_version() is not None), None)
+
+
+def next_edition(spark: SparkSession, data_dir: str) -> BatchTable:
+    """A new edition, which takes over as soon as its first release is committed."""
+    number = max((int(name[1]) for name in _edition_names(spark, data_dir)), default=0) + 1
+    return _edition(spark, data_dir, f"edition-{number:08d}-{uuid.uuid4().hex[:12]}")
+
+
+def _required_edition(spark: SparkSession, data_dir: str) -> BatchTable:
+    if (edition := current_edition(spark, data_dir)) is None:
         raise FileNotFoundError(f"{data_dir} holds no complete {PUBLISHED_DATASET}; publish the contracts first")
-    return scan_parquet(spark, dataset_path(data_dir, PUBLISHED_DATASET), PUBLISHED)
+    return edition
+
+
+def open_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's current release, read from its files. Raises if there is none."""
+    return _required_edition(spark, data_dir).read()
+
+
+def release_name(spark: SparkSession, data_dir: str) -> str:
+    """A name for the folder's current release that no other release has. Raises if there is none."""
+    edition = _required_edition(spark, data_dir)
+    return f"{edition.folder.rpartition('/')[2]}-release-{edition.latest_version()}"
 
 
 def published_contracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the published contracts; all of them if none is named."""
-    if is_published(spark, data_dir):
-        return open_published(spark, data_dir).select(*(columns or PUBLISHED.names))
-    return clean_strict(raw_for_cleaning(spark, data_dir), columns)
+    columns = columns or PUBLISHED.names
+    if edition := current_edition(spark, data_dir):
+        return edition.read().select(*columns)
+    # Cleaning itself satisfies every gate but those on the two amounts.
+    with_amounts = list(dict.fromkeys([*columns, "budget", "amount_paid"]))
+    contracts = clean_strict(raw_for_cleaning(spark, data_dir), with_amounts)
+    is_fit = "budget > 0 AND amount_paid IS NOT NULL"
+    complaint = "a contract has a budget or payment that cannot be published; see quality_gate_report"
+    return contracts.where(f"assert_true({is_fit}, '{complaint}') IS NULL").select(*columns)
 
 
 def published_for_reuse(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Like :func:`published_contracts`, for work that makes several passes. Rows that must be derived are stored."""
     contracts = published_contracts(spark, data_dir, *columns)
-    return contracts if is_published(spark, data_dir) else checkpoint(contracts)
+    return contracts if current_edition(spark, data_dir) else checkpoint(contracts)
 
 
 def published_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table as the dashboard reads it: from Parquet files.
 
-    If the folder has none, the cleaned rows are written to scratch space, which only this application reads.
+    If the folder has none, the cleaned rows are staged in scratch space and must pass the same gates, except that a
+    dashboard without any contract is empty rather than an error.
     """
-    if is_published(spark, data_dir):
-        return open_published(spark, data_dir)
-    path = dataset_path(scratch_folder(spark, "published"), PUBLISHED_DATASET)
-    return write_dataset(published_contracts(spark, data_dir), path)
+    if edition := current_edition(spark, data_dir):
+        return edition.read()
+    staged, row_count = materialize(clean_strict(raw_for_cleaning(spark, data_dir)))
+    if row_count:
+        gates.enforce(staged, contract_gates())
+    return staged
 
 
 def with_known_contractor(contracts: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def codecs_in(dataset: Path) -> set[str]:
     """The compression codecs that the files of a Parquet folder use."""
-    footers = map(pq.read_metadata, dataset.glob("part-*"))
+    footers = map(pq.read_metadata, dataset.rglob("part-*"))
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
 
 
