@@ -117,7 +117,7 @@ def repeatable_sum(value: Column) -> Column:
     return F.coalesce(exact + inexact, exact, inexact)
 
 
-def _decimal_mean(total: Column, count: Column) -> Column:
+def quotient_to_tenths(total: Column, count: Column) -> Column:
     """A decimal sum over a count to one decimal, halves away from zero, without rounding any earlier digit."""
     tenths = F.call_function("div", F.abs(total) * 20 + count, F.nullif(count * 2, F.lit(0)))
     return F.when(total < 0, -tenths).otherwise(tenths) * F.lit(Decimal("0.1"))
@@ -139,4 +139,4 @@ def sum_to_cents(exact: Column, inexact: Column) -> Column:
 def mean_to_tenths(exact: Column, inexact: Column, count: Column) -> Column:
     """The mean of ``count`` values from both parts of their sum, as a double rounded to one decimal."""
     decimal, double = _whole_sum(exact, inexact)
-    return F.coalesce(to_double(_decimal_mean(decimal, count)), F.round(F.try_divide(double, count), 1))
+    return F.coalesce(to_double(quotient_to_tenths(decimal, count)), F.round(F.try_divide(double, count), 1))
