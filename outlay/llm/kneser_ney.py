@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,14 +62,20 @@ class ClassModels(NamedTuple):
     stem: _Table
 
     def log_likelihoods(self, texts: pa.BinaryArray) -> dict[str, np.ndarray]:
-        """Each text's number of words, and their natural log-likelihood under either model."""
+        """Each text's number of words, and their natural log-likelihood under either model.
+
+        As in training, repeats add nothing: a word counts once for each different word that it follows in its text.
+        Filler can then neither blow a chance difference up nor water an insult down.
+        """
         words = split_words(texts, ALPHANUMERIC)
         hashes, bounds = words.hashes().view(np.int64), words.bounds
         previous = _preceding(hashes, bounds)
+        bigrams = previous ^ (hashes >> 1)
+        counts = ~pd.Index(bigrams + np.repeat(np.arange(len(texts)), np.diff(bounds))).duplicated()
         lower_order = self.word(hashes) + self.stem(_stems(words))
-        per_word = np.log(self.bigram(previous ^ (hashes >> 1)) + self.backoff(previous) * lower_order)
-        toxic, ordinary = (row_sums(of_class, bounds) for of_class in per_word.T)
-        return {"n_words": np.diff(bounds), "toxic_ll": toxic, "ordinary_ll": ordinary}
+        per_word = np.log(self.bigram(bigrams) + self.backoff(previous) * lower_order)
+        toxic, ordinary = (row_sums(of_class * counts, bounds) for of_class in per_word.T)
+        return {"n_words": row_sums(counts, bounds), "toxic_ll": toxic, "ordinary_ll": ordinary}
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

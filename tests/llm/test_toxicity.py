@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from outlay.llm import toxicity
 from outlay.llm.kneser_ney import fit_class_models
 from outlay.llm.toxicity import THRESHOLD, fit_toxicity
-from tests.llm.corpora import INSULTS, ODD_TEXTS, documents, in_order, prose, with_clashing_columns
+from tests.llm.corpora import INSULTS, ODD_TEXTS, VOCABULARY, documents, in_order, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 
@@ -40,6 +40,12 @@ def test_new_texts_are_told_apart_at_any_length_and_unseen_inflections_count(spa
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_repeated_filler_neither_hides_an_insult_nor_makes_one(spark, model):
+    texts = [insulting(1, 100) + " kakaka" * 20_000, *(f"{word} " * 500 for word in VOCABULARY)]
+    rejected = model.score(documents(spark, enumerate(texts))).where(F.col("score") >= THRESHOLD)
+    assert [row.doc_id for row in rejected.collect()] == [0]
+
+
 def test_the_filter_judges_each_row_by_its_own_text(spark, model):
     clean = [(1, prose(1, 50)), (1, prose(1, 50)), (None, None), (None, "")]
     docs = with_clashing_columns(documents(spark, [*clean, (1, insulting(7, 100)), (None, insulting(8, 100))]))
