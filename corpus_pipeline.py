@@ -13,7 +13,7 @@ from outlay.llm.decontamination import drop_contaminated
 from outlay.llm.exact_dedup import drop_exact_duplicates
 from outlay.llm.jaccard_join import drop_near_duplicates
 from outlay.llm.queries import fit_on_training_labels, pack_documents
-from outlay.sources.tables import dataset_path, read_table, write_dataset
+from outlay.sources.tables import dataset_path, read_table
 from outlay.sources.workspace import scratch_folder
 
 
@@ -52,9 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Their results stay in ``output_dir`` if one is given."""
+    """Apply the stages to the folder's ``documents``. Their results stay in ``output_dir``, a new folder, if given."""
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_dataset(stage(spark, docs, sf_dir), dataset_path(folder, name))
+        stage(spark, docs, sf_dir).write.parquet(dataset_path(folder, name))
+        docs = read_table(spark, folder, name)
     return docs
