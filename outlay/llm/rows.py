@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.operators.joins import look_up, look_up_sized
+from outlay.operators.joins import attach, fits_broadcast, look_up
 from outlay.operators.shaping import top_level
-from outlay.sources.workspace import checkpoint_measured, materialize
+from outlay.sources.workspace import checkpoint_measured, materialize, shuffle_partitions
 
 ROW_KEY = ["doc_id", "text_hash"]
 _VERDICT_BYTES = 64
@@ -88,10 +88,15 @@ def only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     by_key = verdicts.groupBy(*ROW_KEY).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions, measured = checkpoint_measured(
-        by_key.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"), keys=F.count("*"), repeated=F.count_if("kept")
+        by_key.where(~F.col("kept") | (F.col("rows") > 1)), keys=F.count("*"), repeated=F.count_if("kept")
     )
     rows = wrapped(docs)
-    kept = look_up_sized(rows, exceptions, measured["keys"] * _VERDICT_BYTES, ROW_KEY, "left_anti")
+    if fits_broadcast(measured["keys"] * _VERDICT_BYTES):
+        kept = attach(rows, F.broadcast(exceptions), ROW_KEY, "left_anti")
+    else:
+        # Every hot key is an exception, so its rows can go before the shuffle.
+        most_repeated = exceptions.orderBy(F.desc("rows")).limit(shuffle_partitions(docs.sparkSession))
+        kept = attach(attach(rows, F.broadcast(most_repeated), ROW_KEY, "left_anti"), exceptions, ROW_KEY, "left_anti")
     if measured["repeated"]:
         repeated = look_up(rows, exceptions.where("kept"), ROW_KEY, "left_semi")
         kept = kept.unionByName(repeated.dropDuplicates(ROW_KEY))

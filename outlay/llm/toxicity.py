@@ -12,7 +12,6 @@ labels, and 0 if there are none.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.llm.blocks import in_place_of_text, text_blocks
+from outlay.llm.blocks import text_blocks
 from outlay.llm.kneser_ney import ClassModels, fit_class_models
-from outlay.llm.rows import row_key, store_numbered, text_of, utf8_texts, without
+from outlay.llm.rows import row_key, store_numbered, text_of, unwrapped, wrapped
 from outlay.operators.shaping import stack
 from outlay.sources.workspace import checkpoint_measured, materialize
 
@@ -59,23 +58,30 @@ class ToxicityModel(NamedTuple):
     languages: ClassModels
     calibration: Calibration
 
+    def _scored(self, rows: DataFrame, text: Column) -> DataFrame:
+        measured = _with_log_likelihoods(rows, text, self.languages)
+        ratio = F.col("toxic_ll") - F.col("ordinary_ll")
+        return measured.withColumn("score", self.calibration.probability(ratio, F.col("n_words")))
+
     def score(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, text_hash, n_words, toxic_ll, ordinary_ll, score) for every row, without a shuffle."""
-        probability = self.calibration.probability(F.col("toxic_ll") - F.col("ordinary_ll"), F.col("n_words"))
-        return _log_likelihoods(utf8_texts(docs), self.languages).withColumn("score", probability)
+        """(doc_id, n_words, toxic_ll, ordinary_ll, score) for every row, without a shuffle."""
+        return self._scored(docs.select(F.col("doc_id").cast("bigint"), "text"), F.col("text")).drop("text")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows of ``docs`` that score below the threshold."""
-        return without(docs, self.score(docs).where(F.col("score") >= threshold))
+        """The rows of ``docs`` that score below the threshold, in one scan without a shuffle."""
+        return unwrapped(self._scored(wrapped(docs), F.col("document.text")).where(F.col("score") < threshold))
 
 
-def _log_likelihoods(texts: DataFrame, languages: ClassModels) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            yield in_place_of_text(block, **languages.log_likelihoods(block["text"]))
+def _with_log_likelihoods(rows: DataFrame, text: Column, languages: ClassModels) -> DataFrame:
+    @F.arrow_udf("n_words long, toxic_ll double, ordinary_ll double")
+    def measure(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts})])
+        measured = [pa.record_batch(languages.log_likelihoods(block["text"])) for block in blocks]
+        return pa.concat_batches(measured).to_struct_array()
 
-    carried = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(measure, f"{carried}, n_words long, toxic_ll double, ordinary_ll double")
+    # Unless it is marked like this, Spark may run the function once for each of its fields.
+    measured = measure.asNondeterministic()(F.coalesce(text.cast("binary"), F.lit(b"")))
+    return rows.withColumn("measured", measured).select(*rows.columns, "measured.*")
 
 
 def _first_of_each_class(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
@@ -131,6 +137,6 @@ def fit_toxicity(
     most_words = max_bytes + max_examples
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
     trial = fit_class_models(examples.where(~is_held_out), most_words)
-    scored = _log_likelihoods(utf8_texts(examples.where(is_held_out), "toxic"), trial).where("n_words > 0")
-    calibration = _calibrate(scored.toArrow().to_pandas(), toxic_share)
+    scored = _with_log_likelihoods(examples.where(is_held_out), F.col("text"), trial).where("n_words > 0")
+    calibration = _calibrate(scored.drop("text").toArrow().to_pandas(), toxic_share)
     return ToxicityModel(fit_class_models(examples, most_words), calibration)
