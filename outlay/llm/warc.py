@@ -66,12 +66,12 @@ def _page_record(page_id: int | None, url: str | None, payload: bytes, original:
     http_head = _HTTP_HEAD % len(payload)
     if original is None:
         return format_record(fields, http_head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original, digest, date),
         "WARC-Refers-To-Page-ID": original,
     }
-    return format_record(fields | reference, http_head)
+    return format_record(fields | pointer, http_head)
 
 
 def _record_id(page_id: int | None, digest: str, date: str) -> str:

@@ -74,6 +74,6 @@ def test_contexts_of_seeds_discover_identifiers_and_theirs_discover_more(spark,
         last = find_personal_data(docs, settings).orderBy("doc_id").collect()[-3:]
         return [[(span.kind, texts[row.doc_id][span.start : span.end]) for span in row.spans] for row in last]
 
-    first_round = [("email", "sam(at)mail.example"), ("phone", "555-0100")]
-    assert discovered(Bootstrapping(iterations=1)) == [[], first_round, []]
-    assert discovered(Bootstrapping()) == [[("phone", "555-0777")], first_round, []]
+    at_once = [("email", "sam(at)mail.example"), ("phone", "555-0100")]
+    assert discovered(Bootstrapping(iterations=1)) == [[], at_once, []]
+    assert discovered(Bootstrapping()) == [[("phone", "555-0777")], at_once, []]
