@@ -18,12 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm.blocks import binary_column, bounds_of, ranges, run_bounds, text_blocks
-from outlay.llm.tokenization import TOKEN_TYPE
+from outlay.llm.rows import utf8_texts
+from outlay.llm.tokenization import TOKEN_TYPE, Encoder
 from outlay.operators.joins import look_up
 from outlay.sources.workspace import materialize
 
@@ -112,13 +112,14 @@ def _slots(patterns: list[Pattern], leftovers: Mapping[int, int], capacity: int)
         position += count * length
 
 
-def _pieces(tokens: DataFrame, capacity: int) -> DataFrame:
-    """Cut the documents into pieces, and rank each among those of its length in its ``task``."""
+def _pieces(documents: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
+    """Encode rows (doc_id, content), cut them into pieces, and rank each within its length and its ``task``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(capacity + 1, np.int64)
-        for block in text_blocks(batches, "ids", 2**22):
-            sizes = pc.binary_length(block["ids"]).to_numpy().astype(np.int64) // TOKEN_TYPE.itemsize
+        for block in text_blocks(batches, "content"):
+            tokens, bounds = encoder(block["content"])
+            sizes = np.diff(bounds)
             piece_counts = -(-sizes // capacity)
             document = np.repeat(np.arange(len(sizes)), piece_counts)
             start = ranges(np.zeros_like(sizes), piece_counts) * capacity
@@ -130,11 +131,10 @@ def _pieces(tokens: DataFrame, capacity: int) -> DataFrame:
             rank[by_length] = ranges(seen[lengths], np.diff(runs))
             seen[lengths] += np.diff(runs)
 
-            ids = binary_column(np.frombuffer(b"".join(block["ids"].to_pylist()), TOKEN_TYPE), bounds_of(length))
+            ids = binary_column(tokens, bounds_of(length))
             columns = [block["doc_id"].take(document), start, length, sizes[document], ids, rank]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids", "rank"])
 
-    documents = tokens.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.lit(b"")).alias("ids"))
     return documents.mapInArrow(cut, _PIECE).withColumn("task", F.spark_partition_id())
 
 
@@ -161,17 +161,11 @@ def _cut_at_window_ends(placed: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack(tokens: DataFrame, capacity: int = CAPACITY, max_slack: int = MAX_SLACK) -> DataFrame:
-    """(doc_id, start, length, ids, doc_tokens, sequence_id, offset) for every piece of the rows (doc_id, ids).
-
-    Each id lies in exactly one piece, and each sequence is filled without gaps from offset 0. Sequences are numbered
-    from 0. Repeated rows are each packed, and a row with null or no ids has no piece. Pieces of equal length take
-    their places in the order of the input.
-    """
+def _pack(documents: DataFrame, encoder: Encoder, capacity: int, max_slack: int) -> DataFrame:
     if capacity < 1:
         raise ValueError("a window holds at least one token")
-    spark = tokens.sparkSession
-    pieces = materialize(_pieces(tokens, capacity)).rows
+    spark = documents.sparkSession
+    pieces = materialize(_pieces(documents, encoder, capacity)).rows
     counts = materialize(pieces.groupBy("length", "task").count()).rows
     histogram = dict(counts.groupBy("length").agg(F.sum("count")).collect())
     slots = np.array(list(_slots(*plan_windows(histogram, capacity, max_slack), capacity)), np.int64)
@@ -186,6 +180,27 @@ def pack(tokens: DataFrame, capacity: int = CAPACITY, max_slack: int = MAX_SLACK
     return _cut_at_window_ends(slotted.withColumn("position", position), capacity)
 
 
+def _stored_ids(rows: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    contents = rows.to_pylist()
+    return np.frombuffer(b"".join(contents), TOKEN_TYPE), bounds_of(list(map(len, contents))) // TOKEN_TYPE.itemsize
+
+
+def pack(tokens: DataFrame, capacity: int = CAPACITY, max_slack: int = MAX_SLACK) -> DataFrame:
+    """(doc_id, start, length, ids, doc_tokens, sequence_id, offset) for every piece of the rows (doc_id, ids).
+
+    Each id lies in exactly one piece, and each sequence is filled without gaps from offset 0. Sequences are numbered
+    from 0. Repeated rows are each packed, and a row with null or no ids has no piece. Pieces of equal length take
+    their places in the order of the input.
+    """
+    documents = tokens.select(F.col("doc_id").cast("bigint"), F.coalesce("ids", F.lit(b"")).alias("content"))
+    return _pack(documents, _stored_ids, capacity, max_slack)
+
+
+def pack_texts(docs: DataFrame, encoder: Encoder, capacity: int = CAPACITY, max_slack: int = MAX_SLACK) -> DataFrame:
+    """Tokenize documents and :func:`pack` them in the same pass. A null or empty text is its end id alone."""
+    return _pack(utf8_texts(docs).select("doc_id", F.col("text").alias("content")), encoder, capacity, max_slack)
+
+
 def assemble(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """(sequence_id, ids, n_tokens, offsets, doc_ids) for every sequence of :func:`pack`, ready for training.
 

@@ -19,11 +19,11 @@ from outlay.llm.identifiers import KINDS
 from outlay.llm.jaccard_join import near_duplicates
 from outlay.llm.likelihood import fit_unigram, log_likelihoods
 from outlay.llm.line_dedup import boilerplate_report
-from outlay.llm.packing import pack
+from outlay.llm.packing import pack_texts
 from outlay.llm.personal_data import find_personal_data
 from outlay.llm.ppm import fit_ppm
 from outlay.llm.site_templates import extract_main_text
-from outlay.llm.tokenization import tokenize
+from outlay.llm.tokenization import text_encoder
 from outlay.sources.tables import read_table
 from outlay.sources.workspace import scratch_folder
 
@@ -59,7 +59,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents, with a checksum of each piece. The folder defaults to ``$TOKENIZER_DIR``."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    pieces = pack(tokenize(docs, vocabulary, END_OF_DOCUMENT, word_by_word=True))
+    pieces = pack_texts(docs, text_encoder(docs.sparkSession, vocabulary, END_OF_DOCUMENT, word_by_word=True))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from outlay.llm.blocks import binary_column, bounds_of, in_place_of_text, ranges, text_blocks
@@ -25,6 +26,9 @@ _IS_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
 _ENDS_CLAUSE = np.isin(np.arange(256), list(b".,;:!?"))
 _TEXTS_PER_CALL = 512
 
+# The token ids of a block of texts, and their bounds.
+Encoder = Callable[[pa.BinaryArray], tuple[np.ndarray, np.ndarray]]
+
 
 def _encode(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the texts, and their bounds."""
@@ -82,29 +86,40 @@ class _WordCache:
         return np.rec.fromarrays([hashes, start + bounds[:-1], np.diff(bounds)], self._slots.dtype)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, word_by_word: bool = False) -> DataFrame:
-    """(doc_id, ids) for every row: the text's token ids and then ``end_id``, as little-endian 32-bit numbers.
+def _load(definition: str, word_by_word: bool) -> Encoder:
+    # A task has one core, but the tokenizer would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordCache(tokenizer).encode if word_by_word else lambda texts: _encode(tokenizer, texts.to_pylist())
+
+
+def text_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, word_by_word: bool = False) -> Encoder:
+    """A function for tasks that gives each text's token ids and then ``end_id``.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file; executors need not see it. A null or empty text has just
-    the end id. Set ``word_by_word`` for a tokenizer that drops white space and keeps letters apart from punctuation.
-    Its results can be cached by word, which gives the same ids about ten times sooner.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file; executors need not see it. Set ``word_by_word`` for a tokenizer
+    that drops white space and keeps letters apart from punctuation. Its results can be cached by word, which gives the
+    same ids several times sooner.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # A Python worker keeps a broadcast value between its tasks, and with it the encoder that the first one adds.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         state = shared.value
         if "encode" not in state:
-            tokenizer = Tokenizer.from_str(state["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-            state["encode"] = (
-                _WordCache(tokenizer).encode if word_by_word else lambda texts: _encode(tokenizer, texts.to_pylist())
-            )
+            state["encode"] = _load(state["definition"], word_by_word)
+        ids, bounds = state["encode"](texts)
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    return encode
+
+
+def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
+    """(doc_id, ids) for every row, the ids as little-endian 32-bit numbers. A null or empty text has just its end."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            ids, bounds = state["encode"](block["text"])
-            ended = binary_column(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
-            yield in_place_of_text(block, ids=ended)
+            yield in_place_of_text(block, ids=binary_column(*encoder(block["text"])))
 
     return utf8_texts(docs).drop("text_hash").mapInArrow(encode, "doc_id long, ids binary")

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from outlay.llm import tokenization
 from outlay.llm.packing import assemble, fullest_subset, pack, plan_windows
-from outlay.llm.tokenization import tokenize
+from outlay.llm.tokenization import text_encoder, tokenize
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
 TOKENS = "doc_id long, ids binary"
@@ -71,7 +71,7 @@ def test_ids_are_those_of_the_tokenizer_even_if_the_cache_overflows(spark, monke
     path, chance = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary), random.Random(3)
     symbols = [*"aZé1 .,!?;:'\n\t\x0b\x1c ̸́=<", "'s", "'ll", "<|endoftext|>", "Σ", "😀"]
     texts = [*ODD_TEXTS, prose(1, 90_000), *("".join(chance.choices(symbols, k=60)) for _ in range(300))]
-    tokens = tokenize(documents(spark, enumerate(texts)), path, end_id=1, word_by_word=word_by_word)
+    tokens = tokenize(documents(spark, enumerate(texts)), text_encoder(spark, path, 1, word_by_word))
     tokenizer = Tokenizer.from_file(path)
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
     assert in_order((row.doc_id, ids_of(row.ids)) for row in tokens.collect()) == in_order(enumerate(expected))
