@@ -44,8 +44,7 @@ def _index(postings: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """(node, set_key, size, tokens, signature, reach) for the sets that can have a link; the last three are lists."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hopeful = (own for own in shared_sets(batches) if len(own.tokens) >= scheme.least_overlap(own.size))
-        for sets in batched(hopeful, _SETS_PER_BATCH):
+        for sets in batched(shared_sets(batches, scheme.least_overlap), _SETS_PER_BATCH):
             keys, sizes, tokens, frequencies = zip(*sets, strict=True)
             reaches = list(map(scheme.signatures, sizes, tokens, frequencies))
             lists = tokens, [list(own) for own in reaches], [list(own.values()) for own in reaches]

@@ -27,13 +27,14 @@ from outlay.llm.rows import store_numbered, utf8_texts
 from outlay.llm.words import SPACED, shingles, split_words
 from outlay.sources.workspace import materialize, shuffle_partitions
 
-POSTINGS_PER_BUCKET = 1_500_000
+POSTINGS_PER_BUCKET = 2_500_000
 MOST_HOT_TOKENS = 2**20
 MIN_HOT_REPEATS = 512
-HOT_FREQUENCY = 2**40
+HOT_FREQUENCY = 2**30
 
 _BLOCK_BYTES = 2**21
 _MOST_REMEMBERED_SETS = 2**18
+_PACKED = {"set_key": "V16", "run": "<i4", "token": "<i8", "frequency": "<i4"}
 _REPEAT = "struct<token long, count long>"
 
 
@@ -100,27 +101,46 @@ def _hot_tokens(described: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """A function for tasks that gives the rank of a hot token, and 0 for any other."""
     repeats = described.select(F.inline("repeats")).groupBy("token").agg(F.sum("count").alias("repeats"))
     hot = heaviest(materialize(repeats.where(F.col("repeats") >= MIN_HOT_REPEATS)).rows, "repeats", MOST_HOT_TOKENS)
-    ranks = broadcast_table(hot.select("token", F.col("repeats") + HOT_FREQUENCY), [0], MOST_HOT_TOKENS)
-    return lambda tokens: ranks(tokens)[:, 0].astype(np.int64)
+    rank = HOT_FREQUENCY + F.least("repeats", F.lit(HOT_FREQUENCY - 1))
+    ranks = broadcast_table(hot.select("token", rank), [0], MOST_HOT_TOKENS)
+    return lambda tokens: ranks(tokens)[:, 0].astype(np.int32)
 
 
-def _deal(postings: dict[str, np.ndarray], by_hash: np.ndarray, bucket_count: int) -> pa.RecordBatch:
-    """One row per bucket, with that bucket's part of each column packed into bytes."""
-    buckets = ((by_hash >> 32 & 2**32 - 1) * bucket_count >> 32).astype(np.min_scalar_type(bucket_count))
-    order = np.argsort(buckets, kind="stable")
-    bounds = run_bounds(buckets := buckets[order])
-    packed = {name: binary_column(column[order], bounds) for name, column in postings.items()}
-    return pa.record_batch({"bucket": buckets[bounds[:-1]].astype(np.int32), **packed})
+class _Postings(NamedTuple):
+    """Rows (owner, token, ...), each of which says that the set with the key ``keys[owner]`` has a token."""
 
+    keys: np.ndarray
+    rows: pd.DataFrame
 
-def _gather(batches: Iterable[pa.RecordBatch], *names: str) -> pd.DataFrame:
-    """The postings that were dealt to this task's bucket."""
-    packed = {name: bytearray() for name in names}
+    def hash_of_owners(self) -> np.ndarray:
+        """For each row, a hash of its set."""
+        return self.keys.view(np.int64)[::2][self.rows["owner"]]
+
+    def deal(self, by_hash: np.ndarray, bucket_count: int) -> pa.RecordBatch:
+        """One row per bucket, with its part of each column packed into bytes. A run of one set names it once."""
+        buckets = ((by_hash >> 32 & 2**32 - 1) * bucket_count >> 32).astype(np.min_scalar_type(bucket_count))
+        order = np.argsort(buckets, kind="stable")
+        buckets, columns = buckets[order], {name: column.to_numpy()[order] for name, column in self.rows.items()}
+        owners = columns.pop("owner")
+        bounds, runs = run_bounds(buckets), run_bounds(buckets, owners)
+        per_run = {"set_key": self.keys[owners[runs[:-1]]], "run": np.diff(runs).astype(_PACKED["run"])}
+        packed = {name: binary_column(column, np.searchsorted(runs, bounds)) for name, column in per_run.items()}
+        packed |= {name: binary_column(column.astype(_PACKED[name]), bounds) for name, column in columns.items()}
+        return pa.record_batch({"bucket": buckets[bounds[:-1]].astype(np.int32), **packed})
+
+
+def _gather(batches: Iterable[pa.RecordBatch], *names: str) -> _Postings:
+    """The postings that were dealt to this task's bucket. Equal sets get the same owner."""
+    packed = {name: bytearray() for name in ("set_key", "run", *names)}
     for batch in batches:
-        for name in names:
-            for part in batch[name].to_pylist():
-                packed[name] += part
-    return pd.DataFrame({name: np.frombuffer(packed[name], np.int64) for name in names}, copy=False)
+        for name, content in packed.items():
+            content += b"".join(batch[name].to_pylist())
+    columns = {name: np.frombuffer(content, _PACKED[name]) for name, content in packed.items()}
+    named, runs = columns.pop("set_key"), columns.pop("run")
+    owners = binary_column(named, np.arange(len(named) + 1)).dictionary_encode().indices.to_numpy()
+    keys = np.zeros_like(named)
+    keys[owners] = named
+    return _Postings(keys, pd.DataFrame({"owner": np.repeat(owners, runs), **columns}, copy=False))
 
 
 def shared_postings(docs: DataFrame, described: DataFrame, width: int) -> DataFrame:
@@ -135,30 +155,33 @@ def shared_postings(docs: DataFrame, described: DataFrame, width: int) -> DataFr
             if len(posted) > _MOST_REMEMBERED_SETS:
                 posted.clear()
             keys, sizes, tokens = _sets_of(block["text"], width).unseen(posted)
-            low, high = (np.repeat(half, sizes) for half in np.frombuffer(b"".join(keys), "<i8").reshape(-1, 2).T)
-            destinations = np.where(rank_if_hot(tokens), low, tokens)
-            yield _deal({"low": low, "high": high, "token": tokens}, destinations, bucket_count)
+            rows = pd.DataFrame({"owner": np.repeat(np.arange(len(keys)), sizes), "token": tokens}, copy=False)
+            postings = _Postings(np.frombuffer(b"".join(keys), _PACKED["set_key"]), rows)
+            yield postings.deal(np.where(rank_if_hot(tokens), postings.hash_of_owners(), tokens), bucket_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings = _gather(batches, "low", "high", "token")
-        postings["frequency"] = rank_if_hot(postings["token"].to_numpy())
-        postings = postings[postings["token"].duplicated(keep=False) | (postings["frequency"] > 0)].drop_duplicates()
-        counted = np.maximum(postings["frequency"], postings.groupby("token", sort=False)["low"].transform("size"))
-        shared = {name: column.to_numpy() for name, column in postings.assign(frequency=counted)[counted > 1].items()}
-        yield _deal(shared, shared["low"], bucket_count)
-
-    packed = "bucket int, low binary, high binary, token binary"
+        keys, rows = _gather(batches, "token")
+        rows["frequency"] = rank_if_hot(rows["token"].to_numpy())
+        rows = rows[rows["token"].duplicated(keep=False) | (rows["frequency"] > 0)].drop_duplicates()
+        counted = np.maximum(rows["frequency"], rows.groupby("token", sort=False)["owner"].transform("size"))
+        shared = _Postings(keys, rows.assign(frequency=counted)[counted > 1])
+        yield shared.deal(shared.hash_of_owners(), bucket_count)
+
+    packed = "bucket int, set_key binary, run binary, token binary"
     by_token = utf8_texts(docs).select("text").mapInArrow(post, packed).repartitionById(bucket_count, "bucket")
     return by_token.mapInArrow(count, f"{packed}, frequency binary").repartitionById(bucket_count, "bucket")
 
 
-def shared_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[SharedSet]:
-    """The sets in one partition of :func:`shared_postings`. All tasks order tokens alike: by frequency, then value."""
-    postings = _gather(batches, "low", "high", "token", "frequency")
-    low, high, tokens, frequencies = (postings[name].to_numpy() for name in postings)
-    by_set = np.lexsort((high, low))
-    for first, end in pairwise(run_bounds(low[by_set], high[by_set]).tolist()):
-        own = by_set[first:end]
-        own = own[np.lexsort((tokens[own], frequencies[own]))]
-        key = np.array([low[own[0]], high[own[0]]], "<i8").tobytes()
-        yield SharedSet(key, int.from_bytes(key[12:], "little"), tokens[own], frequencies[own])
+def shared_sets(batches: Iterable[pa.RecordBatch], least_shared: Callable[[int], int]) -> Iterator[SharedSet]:
+    """The sets in one partition of :func:`shared_postings` that share at least so many tokens for their size.
+
+    All tasks order tokens alike: by frequency, then by value.
+    """
+    keys, rows = _gather(batches, "token", "frequency")
+    tokens, frequencies = rows["token"].to_numpy(), rows["frequency"].to_numpy()
+    for owner, own in rows.groupby("owner").indices.items():
+        key = keys[owner].tobytes()
+        size = int.from_bytes(key[12:], "little")
+        if len(own) >= least_shared(size):
+            in_order = own[np.lexsort((tokens[own], frequencies[own]))]
+            yield SharedSet(key, size, tokens[in_order], frequencies[in_order])
