@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,13 @@ _SETS_PER_BATCH = 256
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class SimilarSets(NamedTuple):
+    """The ``members`` (doc_id, set_key, n_shingles), and the ``links`` (set_a, set_b, similarity) between the sets."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def _index(postings: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """(node, set_key, size, tokens, signature, reach) for the sets that can have a link; the last three are lists."""
 
@@ -101,18 +109,19 @@ def _open_pairs(entries: DataFrame, classes: DataFrame) -> DataFrame:
     pairs = outsiders.join(tiled(mixed, "columns", "rows").alias("y"), ["signature", "rows", "columns"]).where(
         "(y.component = y.largest OR x.component < y.component) AND x.size <= y.reach AND y.size <= x.reach"
     )
-    return pairs.selectExpr("x.node AS a", "y.node AS b", "x.size").distinct()
+    ends = "least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b"
+    return pairs.selectExpr(*ends, "greatest(x.size, y.size) AS size").distinct()
 
 
 def _verify(pairs: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The pairs (a, b) whose sets are similar.
+    """(a, b, similarity) for the pairs whose sets are similar.
 
     Pairs are dealt onto a square grid by the hashes of their ends. A set is sent once to each cell that needs it, so
     a pivot with millions of pairs is neither copied for each of them nor gathers them in one task.
     """
     pairs, measured = checkpoint_measured(pairs, tokens=F.sum("size") * 2)
     if not measured["tokens"]:
-        return pairs.select("a", "b")
+        return pairs.selectExpr("a", "b", "double(NULL) AS similarity")
     side = math.ceil(math.sqrt(measured["tokens"] / TOKENS_PER_GROUP))
 
     def strip(end: str) -> Column:
@@ -122,34 +131,49 @@ def _verify(pairs: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFra
         nodes = own_sets["node"].to_pylist()
         sizes = dict(zip(nodes, own_sets["size"].to_pylist(), strict=True))
         tokens = {node: listed.values.to_numpy() for node, listed in zip(nodes, own_sets["tokens"], strict=True)}
-        verdicts = [
-            scheme.are_similar(len(np.intersect1d(tokens[a], tokens[b], assume_unique=True)), sizes[a], sizes[b])
+        similarities = [
+            scheme.similarity(len(np.intersect1d(tokens[a], tokens[b], assume_unique=True)), sizes[a], sizes[b])
             for a, b in zip(own_pairs["a"].to_pylist(), own_pairs["b"].to_pylist(), strict=True)
         ]
-        return own_pairs.select(["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
+        return own_pairs.select(["a", "b"]).append_column("similarity", pa.array(similarities, "double")).drop_null()
 
     placed = pairs.select("a", "b", (strip("a") * side + strip("b")).alias("cell"))
     needs = placed.select(F.col("cell").alias("needed_in"), F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = needs.join(index.select("node", "size", "tokens"), "node")
-    return placed.groupBy("cell").cogroup(sets.groupBy("needed_in")).applyInArrow(similar, "a long, b long")
+    cells = placed.groupBy("cell").cogroup(sets.groupBy("needed_in"))
+    return cells.applyInArrow(similar, "a long, b long, similarity double")
 
 
 def _classes(index: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """(node, component) for every indexed set that has a link."""
     entries = _promising_entries(index)
     stars = connected_components(_verify(_pivot_pairs(entries), index, scheme))
-    bridges = materialize(_verify(_open_pairs(entries, stars), index, scheme))
+    bridges = materialize(_verify(_open_pairs(entries, stars), index, scheme).select("a", "b"))
     return connected_components(stars.toDF("a", "b").union(bridges.rows)) if bridges.row_count else stars
 
 
+def similar_sets(docs: DataFrame, width: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()) -> SimilarSets:
+    """The join itself: every row's set, and every link between two different sets, once.
+
+    Copies are not expanded, but n different near copies still have up to n squared links. To remove them, use
+    :func:`near_duplicates`, which needs only about n.
+    """
+    described = describe_sets(docs, width)
+    index = _index(shared_postings(docs, described, width), scheme)
+    no_classes = index.selectExpr("node", "node AS component").limit(0)
+    links = materialize(_verify(_open_pairs(_promising_entries(index), no_classes), index, scheme)).rows
+    for end in ("a", "b"):
+        links = look_up(links, index.select("node", "set_key").toDF(end, f"set_{end}"), [end])
+    members = described.select("doc_id", "set_key", "n_shingles")
+    return SimilarSets(members, links.select("set_a", "set_b", "similarity"))
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, scheme: PrefixScheme = PrefixScheme()) -> DataFrame:
     """(doc_id, n_shingles, component_id, component_size, kept, text_hash) for every row.
 
     ``component_id`` is the smallest id that links lead to, null only if all of them are. Exactly one row of each
     component is kept: that with the smallest id, or one of them if it is repeated.
     """
-    if width < 1:
-        raise ValueError("a shingle has at least one word")
     described = describe_sets(docs, width)
     index = _index(shared_postings(docs, described, width), scheme)
     linked = index.select("set_key", "node").join(_classes(index, scheme), "node").drop("node")

@@ -36,9 +36,10 @@ class PrefixScheme:
         """How many tokens a set of this size shares at least with any similar set."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
-    def are_similar(self, overlap: int, size: int, other_size: int) -> bool:
-        """Whether sets of these sizes with this overlap reach the threshold."""
-        return overlap * self.threshold.denominator >= (size + other_size - overlap) * self.threshold.numerator
+    def similarity(self, overlap: int, size: int, other_size: int) -> float | None:
+        """The Jaccard similarity of sets of these sizes with this overlap; None if it is below the threshold."""
+        union = size + other_size - overlap
+        return overlap / union if overlap >= self.least_overlap(union) else None
 
     def signatures(self, size: int, tokens: np.ndarray, frequencies: np.ndarray) -> dict[int, int]:
         """The signatures of a set whose shared tokens are given in order, each with its reach.

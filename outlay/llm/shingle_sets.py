@@ -84,6 +84,8 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 
     The first row of each block of documents lists in ``repeats`` the tokens that several of the block's sets have.
     """
+    if width < 1:
+        raise ValueError("a shingle has at least one word")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, block_bytes=_BLOCK_BYTES):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from outlay.llm import jaccard_join, shingle_sets
-from outlay.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from outlay.llm.jaccard_join import drop_near_duplicates, near_duplicates, similar_sets
 from outlay.llm.prefix_signatures import PrefixScheme
 from tests.llm.corpora import ODD_TEXTS, VOCABULARY, documents, in_order, prose, with_clashing_columns
 
@@ -20,12 +20,14 @@ def edited(text, chance, edits):
     return " ".join(words)
 
 
+def shingles_of(text):
+    words = (text or "").encode().lower().split()
+    return frozenset(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)) if words)
+
+
 def brute_force(rows):
     """(doc_id, n_shingles, component_id) per row, from all pairs."""
-    sets = []
-    for _, text in rows:
-        words = (text or "").encode().lower().split()
-        sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else set())
+    sets = [shingles_of(text) for _, text in rows]
     labels = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * (len(sets[a]) + len(sets[b]) - len(sets[a] & sets[b])):
@@ -88,6 +90,15 @@ def test_classes_are_the_same_with_hot_tokens_many_buckets_and_small_tiles(spark
     assert in_order(found.select("doc_id", "n_shingles", "component_id").collect()) == in_order(brute_force(corpus()))
 
 
+def test_the_join_has_every_link_between_different_sets_once_with_its_similarity(spark):
+    texts = [text for _, text in corpus()]
+    members, links = similar_sets(documents(spark, enumerate(texts)), scheme=PrefixScheme(Fraction(1, 2), (2, 5)))
+    sets = {bytes(row.set_key): shingles_of(texts[row.doc_id]) for row in members.collect()}
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
+    found = [(*sorted(map(bytes, link[:2])), link.similarity) for link in links.collect()]
+    assert sorted(found) == [pair for pair in pairs if pair[2] >= 0.5]
+
+
 def test_a_large_group_is_not_compared_pair_by_pair_and_one_row_of_it_stays(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
 
