@@ -20,14 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.prefix_signatures import PrefixScheme
 from outlay.llm.rows import elect_keepers, only_kept, store_numbered
 from outlay.llm.shingle_sets import describe_sets, shared_postings, shared_sets
 from outlay.operators.components import connected_components
-from outlay.operators.joins import look_up
+from outlay.operators.joins import look_up, salted_join
 from outlay.session import temporary_settings
 from outlay.sources.workspace import checkpoint_measured, materialize
 
@@ -113,19 +113,23 @@ def _open_pairs(entries: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.selectExpr(*ends, "greatest(x.size, y.size) AS size").distinct()
 
 
-def _verify(pairs: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """(a, b, similarity) for the pairs whose sets are similar.
+def _in_cells(pairs: DataFrame, token_count: int) -> DataFrame:
+    """(a, b, cell): stored pairs on a square grid by the hashes of their ends, so that a set is needed in few cells.
 
-    Pairs are dealt onto a square grid by the hashes of their ends. A set is sent once to each cell that needs it, so
-    a pivot with millions of pairs is neither copied for each of them nor gathers them in one task.
+    The cells that a pivot with very many pairs overfills are split further.
     """
+    side = F.lit(math.ceil(math.sqrt(token_count / TOKENS_PER_GROUP)))
+    gridded = pairs.withColumn("cell", F.pmod(F.xxhash64("a"), side) * side + F.pmod(F.xxhash64("b"), side))
+    loads = gridded.groupBy("cell").agg(F.floor(F.sum("size") * 2 / TOKENS_PER_GROUP).alias("parts"))
+    split_cell = F.xxhash64("cell", F.pmod(F.xxhash64("a", "b"), "parts"))
+    return look_up(gridded, loads.where("parts > 1"), ["cell"]).select("a", "b", split_cell.alias("cell"))
+
+
+def _verify(pairs: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """(a, b, similarity) for the pairs whose sets are similar. A set is sent once to each cell that needs it."""
     pairs, measured = checkpoint_measured(pairs, tokens=F.sum("size") * 2)
     if not measured["tokens"]:
         return pairs.selectExpr("a", "b", "double(NULL) AS similarity")
-    side = math.ceil(math.sqrt(measured["tokens"] / TOKENS_PER_GROUP))
-
-    def strip(end: str) -> Column:
-        return F.pmod(F.xxhash64(end), F.lit(side))
 
     def similar(own_pairs: pa.Table, own_sets: pa.Table) -> pa.Table:
         nodes = own_sets["node"].to_pylist()
@@ -137,9 +141,9 @@ def _verify(pairs: DataFrame, index: DataFrame, scheme: PrefixScheme) -> DataFra
         ]
         return own_pairs.select(["a", "b"]).append_column("similarity", pa.array(similarities, "double")).drop_null()
 
-    placed = pairs.select("a", "b", (strip("a") * side + strip("b")).alias("cell"))
+    placed = _in_cells(pairs, measured["tokens"])
     needs = placed.select(F.col("cell").alias("needed_in"), F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = needs.join(index.select("node", "size", "tokens"), "node")
+    sets = salted_join(needs, index.select("node", "size", "tokens"), ["node"], spread_by=F.col("needed_in"))
     cells = placed.groupBy("cell").cogroup(sets.groupBy("needed_in"))
     return cells.applyInArrow(similar, "a long, b long, similarity double")
 

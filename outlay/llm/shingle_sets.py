@@ -5,7 +5,7 @@ packs its postings into one array per destination bucket; a bucket counts its to
 has, and sends the others on to the buckets of their sets. The number of buckets grows with the corpus.
 
 The commonest tokens would overfill their buckets. They are found in the first scan, by how often they repeat within
-blocks of documents, and go straight to their sets' buckets with a rank above every counted frequency.
+blocks of documents. Their postings are salted over all buckets, and they rank above every counted frequency.
 """
 
 from __future__ import annotations
@@ -159,7 +159,8 @@ def shared_postings(docs: DataFrame, described: DataFrame, width: int) -> DataFr
             keys, sizes, tokens = _sets_of(block["text"], width).unseen(posted)
             rows = pd.DataFrame({"owner": np.repeat(np.arange(len(keys)), sizes), "token": tokens}, copy=False)
             postings = _Postings(np.frombuffer(b"".join(keys), _PACKED["set_key"]), rows)
-            yield postings.deal(np.where(rank_if_hot(tokens), postings.hash_of_owners(), tokens), bucket_count)
+            salts = np.where(rank_if_hot(tokens), postings.hash_of_owners(), 0)
+            yield postings.deal(tokens ^ salts, bucket_count)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, rows = _gather(batches, "token")
