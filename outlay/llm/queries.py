@@ -143,3 +143,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and the one of them that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+QUERIES = (
+    page_texts,
+    archive_round_trip,
+    packed_pieces,
+    toxicity_scores,
+    benchmark_overlap,
+    near_duplicate_classes,
+    texts_without_boilerplate,
+    personal_data_spans,
+    language_model_scores,
+    exact_duplicate_groups,
+)
