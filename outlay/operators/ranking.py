@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 POSITION = "sort_position"
 
 
+def sort_few(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the result of an aggregate over a small dimension in one task, which saves a sampling job and a shuffle."""
+    return rows.coalesce(1).orderBy(*order)
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number every row of each group from 1. For groups of bounded size, such as the labels of a dimension."""
     return rows.withColumn(POSITION, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
