@@ -158,8 +158,7 @@ def _bigram_tables(bigrams: DataFrame, words: DataFrame, base_odds: float, most_
 def fit_class_models(examples: DataFrame, most_words: int) -> ClassModels:
     """Estimate both models from documents whose int ``toxic`` is 0 or 1, and which have at most ``most_words``."""
     schema = "before int, previous long, word long, stem long, toxic int"
-    # Partitioned by bigram, the trigrams and then the bigrams are counted in one shuffle.
-    uses = utf8_texts(examples, "toxic").mapInArrow(_trigrams, schema).repartition("previous", "word")
+    uses = utf8_texts(examples, "toxic").mapInArrow(_trigrams, schema)
     trigrams = _continuations(uses.withColumn("count", F.lit(1)), "before", "previous", "word", "stem")
     bigrams = materialize(_continuations(trigrams, "previous", "word", "stem")).rows
 
