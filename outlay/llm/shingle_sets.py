@@ -145,6 +145,12 @@ def _gather(batches: Iterable[pa.RecordBatch], *names: str) -> _Postings:
     return _Postings(keys, pd.DataFrame({"owner": np.repeat(owners, runs), **columns}, copy=False))
 
 
+def _is_repeated(tokens: np.ndarray) -> np.ndarray:
+    """Whether each token occurs more than once. Few do, so sorting takes less time and memory than hashing all."""
+    in_order = np.sort(tokens)
+    return pd.Index(np.unique(in_order[1:][in_order[1:] == in_order[:-1]])).get_indexer(tokens) >= 0
+
+
 def shared_postings(docs: DataFrame, described: DataFrame, width: int) -> DataFrame:
     """The postings of all shared tokens, packed and partitioned by set. Tasks read them with :func:`shared_sets`."""
     rank_if_hot = _hot_tokens(described)
@@ -165,7 +171,7 @@ def shared_postings(docs: DataFrame, described: DataFrame, width: int) -> DataFr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, rows = _gather(batches, "token")
         rows["frequency"] = rank_if_hot(rows["token"].to_numpy())
-        rows = rows[rows["token"].duplicated(keep=False) | (rows["frequency"] > 0)].drop_duplicates()
+        rows = rows[_is_repeated(rows["token"].to_numpy()) | (rows["frequency"] > 0)].drop_duplicates()
         counted = np.maximum(rows["frequency"], rows.groupby("token", sort=False)["owner"].transform("size"))
         shared = _Postings(keys, rows.assign(frequency=counted)[counted > 1])
         yield shared.deal(shared.hash_of_owners(), bucket_count)
