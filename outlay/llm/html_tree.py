@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container
+from itertools import accumulate
 
 import xxhash
 
@@ -23,21 +24,22 @@ _ENDS_SIBLING = {
     "tr": {"td", "th", "tr"},
     "option": {"option"},
 }
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _IMPLIED = frozenset({"html", "head", "body"})
 
-# Elements, roles and class or id words that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Elements, and words of a role, class or id, that mark what is no part of an article.
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select template video".split())
+_FURNITURE_NAMES = frozenset("comment comments complementary contentinfo replies".split())
+# These words usually do, but pages also give them to what holds the article, as in "with-sidebar".
+_DOUBTFUL_NAMES = frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies dialog footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related search share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 
 _MARKUP = re.compile(
     r"""<(?:
-        (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+        (script|style|title|textarea|noscript|iframe|svg)(?=[\s>])[^>]*+(?<!/).*?(?:</\1[^>]*>|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+(?:>|\Z)
@@ -46,36 +48,45 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[a-z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element:
     """An element. The page's ``parts[first:end]`` lie inside it, and ``hash`` covers its tags and its text."""
 
-    __slots__ = ("tag", "parent", "first", "end", "contents", "hash", "is_main", "in_main", "is_furniture")
-
     def __init__(self, tag: str, attributes: str, parent: Element | None, first: int) -> None:
         self.tag, self.parent, self.first, self.end = tag, parent, first, first
         self.contents: list[str] = []
         self.hash: int | None = None
         self.is_main, self.is_furniture, is_header = tag in ("article", "main"), tag in _FURNITURE_TAGS, tag == "header"
+        self.is_doubtful = tag == "form"
         for name, value in _ATTRIBUTE.findall(attributes.lower()) if attributes else ():
-            if name in ("class", "id", "role"):
+            if name in ("class", "role") or (name == "id" and tag not in _HEADINGS):
                 words = _NAME_WORD.findall(value)
                 self.is_main |= name == "role" and words in (["main"], ["article"])
                 self.is_furniture |= not _FURNITURE_NAMES.isdisjoint(words)
+                self.is_doubtful |= not _DOUBTFUL_NAMES.isdisjoint(words)
                 is_header |= "header" in words
             elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
                 self.is_furniture = True
         self.in_main = self.is_main or (parent is not None and parent.in_main)
-        self.is_furniture |= is_header and not self.in_main
+        self.is_doubtful |= is_header and not self.in_main
+        self.may_hold_article = self.is_main or tag == "h1"
 
-    def lineage(self) -> Iterator[Element]:
-        """This element and those around it, from the inside out."""
-        element = self
-        while element is not None:
-            yield element
-            element = element.parent
+
+def _clear(parts: list[str | None], elements: list[Element], goes: Callable[[Element], bool]) -> list[Element]:
+    """Blank the parts of the elements that go, and return the elements with text that lie outside those."""
+    remaining, cleared_until = [], 0
+    for element in elements:
+        if element.first < cleared_until or not element.contents:
+            continue
+        if goes(element):
+            parts[element.first : element.end] = [""] * (element.end - element.first)
+            cleared_until = element.end
+        else:
+            remaining.append(element)
+    return remaining
 
 
 class Page:
@@ -104,7 +115,9 @@ class Page:
         self._end("")
 
     def _add_text(self, text: str) -> None:
-        self.parts.append(text := html.unescape(text))
+        if "&" in text:
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
+        self.parts.append(text)
         if text := text.strip():
             self._open[-1].contents.append(text)
 
@@ -140,6 +153,7 @@ class Page:
                 element.hash = xxhash.xxh3_64_intdigest("\0".join([element.tag, *element.contents]).encode()) - 2**63
                 if element.parent:
                     element.parent.contents.append(str(element.hash))
+                    element.parent.may_hold_article |= element.may_hold_article
             if element.tag == tag:
                 break
         if is_block:
@@ -153,23 +167,18 @@ class Page:
         """The parts of the article, without furniture and without the blocks whose hash is in ``template``.
 
         The article is what the page marks with ``article``, else with ``main``, else the whole page without its
-        lists of links. An element around the marked article or its title is never furniture, whatever its name.
+        lists of links. A doubtful element stays if it has a title or an article, and most of the remaining text.
         """
         parts = self.parts.copy()
-        anchor = next((element for element in self.elements if element.tag == "h1" and element.in_main), None)
-        anchor = anchor or next((element for element in self.elements if element.tag == "main"), None)
-        around_article = set(anchor.lineage()) if anchor else ()
-        marked, cleared_until = [], 0
-        for element in self.elements:
-            if element.first < cleared_until or not element.contents:
-                continue
-            is_template = element.hash in template and element.tag not in _INLINE
-            if is_template or (element.is_furniture and element not in around_article):
-                parts[element.first : element.end] = [""] * (element.end - element.first)
-                cleared_until = element.end
-            elif element.is_main:
-                marked.append(element)
+        remaining = _clear(parts, self.elements, lambda element: element.is_furniture or element.hash in template)
+        chars_before = [0, *accumulate(len(part.strip()) if part else 0 for part in parts)]
+
+        def holds_article(element: Element) -> bool:
+            chars = chars_before[element.end] - chars_before[element.first]
+            return element.may_hold_article and 2 * chars > chars_before[-1]
 
+        remaining = _clear(parts, remaining, lambda element: element.is_doubtful and not holds_article(element))
+        marked = [element for element in remaining if element.is_main]
         chosen, taken_until = [], 0
         for element in [element for element in marked if element.tag == "article"] or marked:
             if element.first >= taken_until:

@@ -31,6 +31,10 @@ def article_of(number):
         ('<p hidden>no<p style="display: none">no<p title="a > b">1 < 2<P CLASS=Ad>no', "1 < 2"),
         ("<ul><li><a href=/>Home</a> | <li><a>News</a></ul><p>See <a>this</a>.</div></span>", "See this."),
         ("<table><tr><td>a<td>b<tr><td>c</table>cut <a href='", "a\nb\nc\ncut"),
+        ('<header><h1>Site</h1></header><div id="has-sidebar"><h1>T</h1>the text<p id=sidebar>no</div>', "T\nthe text"),
+        ('<h1>T</h1>a<div id="comments"><article><h1>no</h1>a long answer</article></div>', "T\na"),
+        ('<article class="tag-social"><h2 id="search">Search</h2></article><div class=related><article>no', "Search"),
+        ("<p>a<svg><g><text>no</text></g></svg>b<svg />c&#" + "1" * 5000 + ";", "abc\ufffd"),
         ("<div>" * 50_000 + "deep" + "</b>" * 50_000, "deep"),
         ("a" + "<!--" * 50_000, "a"),
     ],
