@@ -27,8 +27,6 @@ INFERRED_TYPES = (LongType(), DoubleType(), DateType())
 _BYTE_ORDER_MARK = "﻿"
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
-# A field's text. White space is kept, and an empty field is null whether it is quoted or not.
-_UNQUOTED = """nullif(if(startswith({0}, '"'), replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0}), '')"""
 
 
 def write_records(records: DataFrame, text: str, header: Sequence[str], folder: str) -> DataFrame:
@@ -61,7 +59,7 @@ def scan_fields(spark: SparkSession, path: str, names: Sequence[str] | None = No
     if not names:
         header = spark.read.csv(path, sep=grammar.delimiter, header=True, multiLine=True, escape='"')
         names = [name.removeprefix(_BYTE_ORDER_MARK) for name in header.columns]
-    values = [F.expr(_UNQUOTED.format(f"fields[{position}]")).alias(name) for position, name in enumerate(names)]
+    values = [F.col("fields")[position].alias(name) for position, name in enumerate(names)]
     malformed = F.when(F.isnotnull("reason"), F.struct("csv_text", "reason")).alias(MALFORMED)
     return scan_records(spark, path, grammar, len(names)).select(*values, malformed)
 
