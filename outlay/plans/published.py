@@ -91,6 +91,17 @@ def release_name(spark: SparkSession, data_dir: str) -> str:
     return f"{edition.folder.rpartition('/')[2]}-release-{edition.latest_version()}"
 
 
+def folder_of_release(edition: BatchTable, release: int) -> str:
+    """Where the datasets lie that become current together with one release of an edition."""
+    return files.join(edition.folder, f"release-{release}")
+
+
+def release_folder(spark: SparkSession, data_dir: str) -> str:
+    """The :func:`folder_of_release` of the folder's current release. Raises if there is none."""
+    edition = _required_edition(spark, data_dir)
+    return folder_of_release(edition, edition.latest_version())
+
+
 def published_contracts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named columns of the published contracts; all of them if none is named."""
     columns = columns or PUBLISHED.names
