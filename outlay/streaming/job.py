@@ -133,13 +133,15 @@ class StreamJob(ABC):
         return self.result()
 
     @classmethod
-    def backfill(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+    def backfill(cls, spark: SparkSession, data_dir: str, start_dir: str | None = None) -> DataFrame:
         """Run a fresh job over a data folder's stored source table, replayed as a stream.
 
+        What the job starts from is taken from ``start_dir``, or else from the same folder.
         Spark cannot merge state partitions that turn out small, so their number is chosen from the table's size.
         """
         folder, table = scratch_folder(spark, "stream"), read_table(spark, data_dir, cls.source_table)
         row_count = table.count()
         wanted = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_STATE_PARTITION)
         stream = replay(table, row_count, files.join(folder, "arrivals"))
-        return cls.from_data_dir(spark, folder, data_dir).catch_up(stream, min(wanted, shuffle_partitions(spark)))
+        job = cls.from_data_dir(spark, folder, start_dir or data_dir)
+        return job.catch_up(stream, min(wanted, shuffle_partitions(spark)))
