@@ -20,21 +20,24 @@ from outlay.plans import (
     auditing,
     dashboard,
     derived,
+    extracts,
     landing,
+    map_layer,
     maps,
     panels,
     publishing,
     refresh,
     rollups,
     search,
+    sliders,
     summaries,
 )
+from outlay.plans.dashboard_release import Dashboard
 from outlay.plans.published import open_published
 from outlay.plans.releases import Releases
 from outlay.plans.selections import GLOBAL, LOCAL, Selection
 from outlay.schemas import PUBLISHED, SOURCE_TABLES
 from outlay.session import create_session
-from outlay.sources.geojson import scan_region_features
 from outlay.sources.tables import read_table, scan_parquet, scan_source
 from outlay.streaming.current import CurrentContracts
 from outlay.streaming.job import file_stream
@@ -95,10 +98,40 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh.refresh(spark, options.source, options.data_dir, options.output_dir or options.data_dir)
 
 
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the contracts, filter options, stored panels, map coverage and search index current together."""
+    features = map_layer.scan_boundaries(spark, options.boundaries)
+    target = Dashboard(spark, options.dashboard_dir, features, derived.optional_details(spark, options.data_dir))
+    if options.refresh:
+        target.refresh(options.refresh, options.data_dir)
+        return
+    if options.from_stream:
+        contracts = CurrentContracts(spark, options.from_stream).result()
+    else:
+        contracts = open_published(spark, options.data_dir)
+    feed_rows = sum(scan_parquet(spark, path).count() for path in options.feed)
+    target.release(contracts, read_table(spark, options.data_dir, landing.RAW_DATASET).count() + feed_rows)
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the published table as small files per region, with a manifest, for a browser to download."""
+    return extracts.export_extracts(open_published(spark, options.data_dir), options.export_dir, options.extract_rows)
+
+
+def _selection(options: argparse.Namespace) -> Selection:
+    given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Selection)}
+    return Selection(**{name: value for name, value in given.items() if value is not None})
+
+
+def _slide(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer one slider move of a local selection. All its moves are prepared once per release."""
+    moves = derived.current_moves(spark, options.data_dir, _selection(options))
+    return sliders.stored_move(moves, options.handle, options.value).orderBy("panel", "sort_position")
+
+
 def _drilldown(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer the dashboard's five panels for one selection."""
-    given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Selection)}
-    selection = Selection(**{name: value for name, value in given.items() if value is not None})
+    selection = _selection(options)
     if options.stored and selection.scope == GLOBAL:
         lines = rollups.stored_drilldown(derived.current_panels(spark, options.data_dir), selection)
     else:
@@ -113,7 +146,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rank the published contracts by how well their descriptions and remarks match some keywords."""
-    if options.indexed:
+    if options.indexed or derived.is_released(spark, options.data_dir, search.INDEX_DATASET):
         postings = derived.current_index(spark, options.data_dir)
         matches = search.search_index(postings, [options.text], options.limit)
     else:
@@ -122,9 +155,15 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return matches.orderBy("sort_position")
 
 
+def _layer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write the region picker's layer from a GeoJSON file."""
+    contracts, output_dir = open_published(spark, options.data_dir), options.output_dir or options.data_dir
+    return map_layer.outline(map_layer.write_layer(contracts, options.boundaries, output_dir))
+
+
 def _map(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Put the published contracts on the boundaries of a GeoJSON file."""
-    features = scan_region_features(spark, options.boundaries)
+    """Put the published contracts on the boundaries of a GeoJSON file or a written layer."""
+    features = map_layer.scan_boundaries(spark, options.boundaries)
     return MAP_VIEWS[options.view](contracts=open_published(spark, options.data_dir), features=features)
 
 
@@ -194,16 +233,44 @@ def _add_refresh_commands(commands: Commands) -> None:
         options.add_argument("--output-dir", help="where the tables go; default: the data folder")
 
 
+def _add_dashboard_commands(commands: Commands) -> None:
+    release = _add_command(commands, "release", _release, has_result=False)
+    release.add_argument("dashboard_dir", help="the folder that the dashboard reads; it is the --data-dir of queries")
+    release.add_argument("boundaries", help="a GeoJSON feature collection or a written layer")
+    origin = release.add_mutually_exclusive_group()
+    origin.add_argument("--refresh", metavar="SOURCE", help="refresh the data folder first; default: take it as it is")
+    origin.add_argument("--from-stream", metavar="JOB_DIR", help="release the table of stream_current_contracts")
+    release.add_argument("--feed", nargs="+", default=[], metavar="PATH", help="the merged or streamed rows, to count")
+
+    export = _add_command(commands, "export", _export)
+    export.add_argument("export_dir", help="a new folder for the extracts and their manifest")
+    export.add_argument("--extract-rows", type=int, default=extracts.EXTRACT_ROWS, help="the contracts in one file")
+
+    layer = _add_command(commands, "layer", _layer)
+    layer.add_argument("boundaries", help="a GeoJSON feature collection")
+    layer.add_argument("--output-dir", help="where the layer goes; default: the data folder")
+
+
+def _add_selection_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--region")
+    options.add_argument("--category")
+    for bound in ("min", "max"):
+        options.add_argument(f"--budget-{bound}", type=float, metavar="MILLIONS")
+        options.add_argument(f"--progress-{bound}", type=float, metavar="PERCENT")
+    options.add_argument("--date-from", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
+
+
 def _add_query_commands(commands: Commands) -> None:
     drilldown = _add_command(commands, "drilldown", _drilldown)
-    drilldown.add_argument("--region")
-    drilldown.add_argument("--category")
     drilldown.add_argument("--stored", action="store_true", help="answer a global selection from stored panels")
     drilldown.add_argument("--scope", choices=(GLOBAL, LOCAL), help="only the local scope applies the bounds below")
-    for bound in ("min", "max"):
-        drilldown.add_argument(f"--budget-{bound}", type=float, metavar="MILLIONS")
-        drilldown.add_argument(f"--progress-{bound}", type=float, metavar="PERCENT")
-    drilldown.add_argument("--date-from", type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
+    _add_selection_options(drilldown)
+
+    slide = _add_command(commands, "slide", _slide)
+    slide.add_argument("handle", choices=sliders.HANDLES)
+    slide.add_argument("value", type=int, help="the handle's new position, in millions or percent")
+    slide.set_defaults(scope=LOCAL)
+    _add_selection_options(slide)
 
     sql = _add_command(commands, "sql", _sql)
     sql.add_argument("statement", help="SQL text, in which :NAME stands for a parameter")
@@ -215,7 +282,7 @@ def _add_query_commands(commands: Commands) -> None:
     keywords.add_argument("--indexed", action="store_true", help="answer from a stored index")
 
     boundaries = _add_command(commands, "map", _map)
-    boundaries.add_argument("boundaries", help="a GeoJSON feature collection, or a folder of them")
+    boundaries.add_argument("boundaries", help="a GeoJSON feature collection, a folder of them, or a written layer")
     boundaries.add_argument("--view", choices=MAP_VIEWS, default="coverage")
 
     queries = catalog.queries()
@@ -242,6 +309,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("outlay", description="Spark jobs on public-works contracts.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_refresh_commands(commands)
+    _add_dashboard_commands(commands)
     _add_query_commands(commands)
     _add_feed_commands(commands)
     return parser
