@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.llm.rows import store_numbered, text_of
+from outlay.llm.rows import ROW_KEY, row_key, store_numbered, text_of
 
 CONTEXT_CHARS = 48
 MIN_CANDIDATE_CHARS = 6
@@ -99,12 +99,12 @@ def _matches(text: Column, kind: str | None, hint: str, pattern: str) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """(doc_id, matches, serial) for every row, stored. This is the only pass over the texts."""
+    """(doc_id, text_hash, matches, serial) for every row, stored. This is the only pass over the texts."""
     text = F.col("text")
     searches = [_matches(text, name, kind.hint, kind.pattern) for name, kind in KINDS.items()]
     matches = F.when(text.rlike(r"[0-9@(\[]"), F.concat(*searches, _matches(text, None, "", _CANDIDATE)))
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
-    return store_numbered(texts.select("doc_id", matches.alias("matches")))
+    texts = docs.select(*row_key(), text_of().alias("text"))
+    return store_numbered(texts.select(*ROW_KEY, matches.alias("matches")))
 
 
 def mentions(scanned: DataFrame) -> DataFrame:

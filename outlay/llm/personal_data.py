@@ -4,7 +4,9 @@ Well-formed email addresses, IP addresses, card numbers and phone numbers are th
 identifier are lexical patterns, such as ``call me at _``. Patterns and the different values that they surround form a
 graph, on which confidence is passed back and forth: a pattern is trusted for a kind if mostly values of that kind stand
 in it, and a value that a trusted pattern surrounds is believed in turn, which can make further patterns trusted. That
-finds the local phone numbers and disguised addresses that no fixed rule would.
+finds the local phone numbers and disguised addresses that no fixed rule would. A caller may list ``known``
+identifiers (value, kind) of any further kind, such as customer numbers or access tokens, to have their like found too.
+They count only if they look like candidates, with six or more characters and a digit or an at sign among them.
 
 Everything is DataFrame operations. Edges are distinct, so copies of a text add no evidence, and both of the graph's
 joins keep a ubiquitous pattern or value out of a single task.
@@ -14,11 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.llm import identifiers
 from outlay.llm.identifiers import KINDS
+from outlay.llm.rows import ROW_KEY, with_new_text, wrapped
 from outlay.operators.joins import look_up
 from outlay.sources.workspace import checkpoint, checkpoint_counted, materialize
 
@@ -52,18 +55,19 @@ def _patterns() -> Column:
 
 def _trusted_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrapping) -> DataFrame:
     """(pattern, kind, confidence), given the (value, kind, confidence) that are believed."""
-    whole = F.sum(F.greatest("confidence", F.lit(settings.unknown_weight))) + settings.doubt
-    support = {name: F.sum(F.when(F.col("kind") == name, F.col("confidence"))) for name in KINDS}
-    confidences = [F.struct(F.lit(name).alias("kind"), (support[name] / whole).alias("confidence")) for name in KINDS]
-    scored = look_up(edges, beliefs, ["value"]).groupBy("pattern").agg(F.array(*confidences).alias("kinds"))
-    return scored.select("pattern", F.inline("kinds")).where(F.col("confidence") >= settings.min_confidence)
+    weight = F.sum(F.greatest("confidence", F.lit(settings.unknown_weight))).alias("weight")
+    believed = look_up(edges, beliefs, ["value"])
+    per_kind = believed.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"), weight)
+    whole = F.sum("weight").over(Window.partitionBy("pattern")) + settings.doubt
+    scored = per_kind.select("pattern", "kind", (F.col("support") / whole).alias("confidence"))
+    return scored.where(F.col("confidence") >= settings.min_confidence)
 
 
 def _discoveries(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     """(value, kind, confidence) for each candidate in a trusted pattern whose kind it could be, by the best one."""
     fits = [F.when(F.col("kind") == name, F.col("value").rlike(kind.loose_shape)) for name, kind in KINDS.items()]
     proposed = look_up(edges.where("NOT is_seed"), patterns, ["pattern"], "inner")
-    return _most_confident(proposed.where(F.coalesce(*fits)))
+    return _most_confident(proposed.where(F.coalesce(*fits, F.lit(True))))
 
 
 def _most_confident(beliefs: DataFrame) -> DataFrame:
@@ -71,15 +75,21 @@ def _most_confident(beliefs: DataFrame) -> DataFrame:
     return best.select("value", "best.kind", "best.confidence")
 
 
-def discover_identifiers(mentions: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def discover_identifiers(
+    mentions: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
     """(value, kind, confidence) for the candidates among stored mentions that their contexts show to be identifiers.
 
+    The ``known`` values are included with a confidence of 1, but not their rows with a null value or kind.
     The iterations end early once one of them finds no more values than the one before.
     """
     uses = mentions.select("value", F.isnotnull("kind").alias("is_seed"), F.explode(_patterns()).alias("pattern"))
     edges = materialize(uses.distinct()).rows
     seeds = checkpoint(mentions.where("kind IS NOT NULL").selectExpr("value", "kind", "1D AS confidence").distinct())
     found, earlier_count = seeds.limit(0), 0
+    if known is not None:
+        certain = known.selectExpr("string(value) AS value", "string(kind) AS kind", "1D AS confidence").dropna()
+        found, earlier_count = checkpoint_counted(_most_confident(certain))
     for _ in range(settings.iterations):
         patterns = _trusted_patterns(edges, _most_confident(seeds.union(found)), settings)
         found, count = checkpoint_counted(_most_confident(found.union(_discoveries(edges, patterns))))
@@ -89,16 +99,11 @@ def discover_identifiers(mentions: DataFrame, settings: Bootstrapping = Bootstra
     return found
 
 
-def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
-    """(doc_id, spans) for every row. A null or empty text has no spans.
-
-    A span has start, end (code points, end exclusive), kind, value, is_seed and confidence. Spans are sorted by start
-    and then by kind: email, ip, card, phone. Seeds of different kinds may overlap; a discovered span overlaps nothing,
-    and is marked wherever its value stands, also outside the patterns that found it.
-    """
+def _spans(docs: DataFrame, settings: Bootstrapping, known: DataFrame | None) -> DataFrame:
+    """The row key and the sorted ``spans`` of every row."""
     scanned = identifiers.scan(docs)
     mentions = materialize(identifiers.mentions(scanned)).rows
-    found = discover_identifiers(mentions, settings).withColumnRenamed("kind", "found_kind")
+    found = discover_identifiers(mentions, settings, known).withColumnRenamed("kind", "found_kind")
     kind = F.coalesce("kind", "found_kind")
     span = F.struct(
         "start",
@@ -112,4 +117,46 @@ def find_personal_data(docs: DataFrame, settings: Bootstrapping = Bootstrapping(
     marked = look_up(mentions, found, ["value"]).where(kind.isNotNull())
     spans = marked.groupBy("serial").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     listed = F.coalesce(F.transform("spans", lambda span: span.dropFields("kind_order")), F.array())
-    return scanned.join(spans, "serial", "left").select("doc_id", listed.alias("spans"))
+    return scanned.join(spans, "serial", "left").select(*ROW_KEY, listed.alias("spans"))
+
+
+def find_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
+    """(doc_id, spans) for every row. A null or empty text has no spans.
+
+    A span has start, end (code points, end exclusive), kind, value, is_seed and confidence. Spans are sorted by start
+    and then by kind: email, ip, card, phone. Seeds of different kinds may overlap; a known or discovered span overlaps
+    nothing, and is marked wherever its value stands, also outside the patterns that found it.
+    """
+    return _spans(docs, settings, known).drop("text_hash")
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """A text with ``[KIND]`` in place of its sorted spans; null if those are. The work is linear in the text."""
+    # With the ends sorted on their own, a span overlaps an earlier one exactly if it starts before the previous end.
+    ends = F.sort_array(spans["end"])
+
+    def masked(characters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to_next(done: Column, span: Column) -> Column:
+            through_mask = F.concat(between(done, span.start), F.format_string("[%s]", F.upper(span.kind)))
+            return F.when(span.isNull(), between(done, F.size(characters))).when(done <= span.start, through_mask)
+
+        return F.array_join(F.zip_with(F.array_prepend(ends, 0), spans, up_to_next), "")
+
+    return F.when(spans.isNotNull(), F.transform(F.array(F.split(text, "")), masked)[0])
+
+
+def redact_personal_data(
+    docs: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
+    """All rows of ``docs``, with a mask such as ``[EMAIL]`` for each span of :func:`find_personal_data`.
+
+    Overlapping spans get one mask, that of the first. A null text stays null, and ``n_chars`` follows the new text.
+    """
+    affected = _spans(docs, settings, known).where(F.size("spans") > 0).dropDuplicates(ROW_KEY)
+    rows = look_up(wrapped(docs), affected, ROW_KEY)
+    return with_new_text(rows.withColumn("masked", _masked(F.col("document.text"), F.col("spans"))), "masked")

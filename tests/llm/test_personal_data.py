@@ -3,7 +3,8 @@
 import random
 import re
 
-from outlay.llm.personal_data import Bootstrapping, find_personal_data
+from outlay.llm.personal_data import Bootstrapping, find_personal_data, redact_personal_data
+from outlay.sources.tables import read_table
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, with_clashing_columns
 
 
@@ -77,3 +78,33 @@ def test_contexts_of_seeds_discover_identifiers_and_theirs_discover_more(spark,
     at_once = [("email", "sam(at)mail.example"), ("phone", "555-0100")]
     assert discovered(Bootstrapping(iterations=1)) == [[], at_once, []]
     assert discovered(Bootstrapping()) == [[("phone", "555-0777")], at_once, []]
+
+
+def test_known_access_tokens_lead_to_the_held_out_ones_and_to_nothing_else(spark, medium_dir):
+    docs = read_table(spark, medium_dir, "documents")
+    texts = "\n".join(row.text or "" for row in docs.collect())
+    tokens = sorted(set(re.findall(r'token = "([0-9a-f]{40})"', texts, re.IGNORECASE)))
+    listed = [(token, "token") for number, token in enumerate(tokens) if number % 3]
+    known = spark.createDataFrame([*listed, listed[0], (None, "token"), (tokens[0], None)], "value string, kind string")
+    spans = [span for row in find_personal_data(docs, known=known).collect() for span in row.spans if not span.is_seed]
+    assert {(span.value, span.kind) for span in spans} == {(token, "token") for token in tokens}
+    assert {span.value for span in spans if span.confidence < 1} == set(tokens[::3])
+
+
+def test_redaction_masks_every_span_and_changes_nothing_else(spark, either_plan):
+    masks = {
+        "😀é sam@mail.example or +1 555 010 9999!": "😀é [EMAIL] or [PHONE]!",
+        "a1.2.3.4b5.6.7.8c@mail.example, 1.2.3.4": "[EMAIL], [IP]",
+        "1.2.3.4+1 555 010 9999": "[IP][PHONE]",
+        "é a@b.c " * 20_000: "é [EMAIL] " * 20_000,
+    }
+    texts = [*masks, *ODD_TEXTS]
+    rows = [*enumerate(texts), (0, texts[0]), (0, texts[1]), (None, texts[2])]
+    redacted = redact_personal_data(with_clashing_columns(documents(spark, rows)))
+    expected = with_clashing_columns(documents(spark, [(doc_id, masks.get(text, text)) for doc_id, text in rows]))
+    assert redacted.columns == expected.columns
+    assert in_order(redacted.collect()) == in_order(expected.collect())
+
+
+def test_an_empty_table_is_redacted_to_an_empty_one(spark):
+    assert redact_personal_data(documents(spark, [])).isEmpty()
