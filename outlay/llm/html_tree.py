@@ -163,6 +163,16 @@ class Page:
         """The subtree hashes of the block elements that hold text. Attributes are not part of a hash."""
         return {element.hash for element in self.elements[1:] if element.contents and element.tag not in _INLINE}
 
+    def title_hash(self) -> int | None:
+        """The hash of the first ``h1`` with text inside an ``article``; None if the page has none."""
+        article_end = 0
+        for element in self.elements:
+            if element.tag == "article":
+                article_end = max(article_end, element.end)
+            elif element.tag == "h1" and element.contents and element.first < article_end:
+                return element.hash
+        return None
+
     def main_parts(self, template: Container[int] = ()) -> list[str | None]:
         """The parts of the article, without furniture and without the blocks whose hash is in ``template``.
 

@@ -5,8 +5,9 @@ that recur on many of them are deleted. That finds menus, notices and share bars
 too few pages shows no template, and adverts or comments differ from page to page, so what a page itself marks as
 navigation, advert, form or comment goes as well.
 
-Pages are counted by distinct article, so that one article under many addresses is not taken for a template. Pages
-whose address is null or has no host belong to no site. Null html has an empty text.
+Pages are counted by distinct article, so that one article under many addresses is not taken for a template. Nor is
+what occurs under one title only, such as the paragraphs that an article's revisions share. Pages whose address is null
+or has no host belong to no site. Null html has an empty text.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ MIN_PAGES = 5
 MIN_SHARE = 0.5
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]+)"
+_OUTLINE = "host string, article long, title long, subtrees array<long>"
 
 
 def host_of(url: Column) -> Column:
@@ -41,12 +43,13 @@ def _parsed(block: pa.RecordBatch) -> Iterator[Page]:
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
-        articles, subtrees = [], []
+        articles, titles, subtrees = [], [], []
         for page in _parsed(block):
             articles.append(xxhash.xxh3_64_intdigest("".join(filter(None, page.main_parts())).encode()) - 2**63)
+            titles.append(page.title_hash() or articles[-1])
             subtrees.append(list(page.block_hashes()))
-        columns = [block["host"], pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
-        yield pa.record_batch(columns, ["host", "article", "subtrees"])
+        hashes = pa.array(articles, pa.int64()), pa.array(titles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))
+        yield pa.record_batch([block["host"], *hashes], ["host", "article", "title", "subtrees"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,12 +72,14 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     grow with the number of the host's pages.
     """
     hosted = _with_hosts(pages).where("host IS NOT NULL").select("host", "html")
-    outlines = materialize(hosted.mapInArrow(_outline, "host string, article long, subtrees array<long>")).rows
+    outlines = materialize(hosted.mapInArrow(_outline, _OUTLINE)).rows
     sizes = outlines.groupBy("host").agg(F.count_distinct("article").alias("host_articles"))
-    uses = outlines.select("host", "article", F.explode("subtrees").alias("subtree"))
-    counts = uses.groupBy("host", "subtree").agg(F.count_distinct("article").alias("articles"))
-    recurring = look_up(materialize(counts.where(F.col("articles") >= min_pages)).rows, sizes, ["host"])
-    common = recurring.where(F.col("articles") >= min_share * F.col("host_articles"))
+    uses = outlines.select("host", "article", "title", F.explode("subtrees").alias("subtree"))
+    counts = uses.groupBy("host", "subtree").agg(
+        F.count_distinct("article").alias("articles"), (F.min("title") != F.max("title")).alias("spans_titles")
+    )
+    recurring = materialize(counts.where(F.col("spans_titles") & (F.col("articles") >= min_pages))).rows
+    common = look_up(recurring, sizes, ["host"]).where(F.col("articles") >= min_share * F.col("host_articles"))
     return common.groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 

@@ -58,6 +58,17 @@ def test_one_article_under_many_addresses_is_no_template(spark):
     assert {row.text for row in extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()} == {"The story."}
 
 
+def test_the_paragraphs_that_revisions_of_one_article_share_are_no_template(spark):
+    def page(title, story, note):
+        return f"<article><h1>{title}</h1><p>{story}</p><p>{note}</p><div>Tell a friend</div></article>"
+
+    articles = [("Flood", prose("flood", 50), f"Update {n}") for n in range(8)]
+    articles += [(f"Title {n}", prose(n, 50), f"Note {n}") for n in range(3)]
+    rows = [(n, f"http://a.example/{n}", page(*article)) for n, article in enumerate(articles)]
+    texts = dict(extract_main_text(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text").collect())
+    assert texts == dict(enumerate(map("\n".join, articles)))
+
+
 def test_odd_rows_each_get_their_result(spark):
     long = prose("long", 200_000)
     rows = [(1, "http://a/", None), (1, "http://a/", None), (None, "::", "😀"), (2, "", ""), (3, "http://a/", long)]
