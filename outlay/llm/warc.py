@@ -7,6 +7,7 @@ run again replaces its own archive.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -51,6 +52,11 @@ _RECORD = pa.schema(
 )
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as ``pyarrow.fs`` spells it. Hadoop names S3 after its connectors, which Arrow does not know."""
+    return re.sub(r"\As3[an]://", "s3://", uri)
+
+
 def _page_record(page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str) -> bytes:
     """A page's response record, or its revisit record if it repeats the payload of the page ``original``."""
     digest = sha1_label(payload)
@@ -114,7 +120,7 @@ def write_archives(
             return
         task = TaskContext.get()
         name = f"part-{task.partitionId():06d}{SUFFIX}"
-        file_system, location = FileSystem.from_uri(folder_uri)
+        file_system, location = FileSystem.from_uri(arrow_uri(folder_uri))
         draft = f"{location}/_{name}.{task.taskAttemptId()}"
         with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
             count = write_archive(sink, chain([first], records), level)
@@ -128,7 +134,7 @@ def write_archives(
 
 def _archive_rows(uri: str) -> Iterator[dict]:
     """A row for each record of an archive. A bad record has only an error; a broken frame also ends the archive."""
-    file_system, location = FileSystem.from_uri(uri)
+    file_system, location = FileSystem.from_uri(arrow_uri(uri))
     with file_system.open_input_stream(location, compression=None, buffer_size=_BUFFER_BYTES) as source:
         frames = FrameReader(source)
         try:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
@@ -30,6 +31,7 @@ _TYPES_WITH_TARGET = ("response", "resource", "request", "revisit", "conversion"
 DICTIONARY_BYTES = 2**15
 TRAINING_BYTES = 2**20
 LARGEST_RECORD_BYTES = 2**30
+LARGEST_DICTIONARY_BYTES = 2**25
 
 _READ_BYTES = 2**12
 _FEWEST_TRAINING_RECORDS = 16
@@ -140,7 +142,7 @@ class FrameReader:
             self.offset = self._position - len(magic)
             try:
                 if magic == _FRAME_MAGIC:
-                    yield self.offset, self._decode(decompressor)
+                    yield self.offset, self._decode(decompressor, LARGEST_RECORD_BYTES)
                 elif (kind := int.from_bytes(magic, "little")) in _SKIPPABLE_FRAMES:
                     content = self._skippable_content()
                     if kind == _DICTIONARY_FRAME and not self.offset:
@@ -167,20 +169,22 @@ class FrameReader:
     @staticmethod
     def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
         if content.startswith(_FRAME_MAGIC):
-            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+            inner = FrameReader(io.BytesIO(content.removeprefix(_FRAME_MAGIC)))
+            content = inner._decode(zstandard.ZstdDecompressor(), LARGEST_DICTIONARY_BYTES)
         if not content.startswith(_DICTIONARY_MAGIC):
             raise ArchiveError("the leading skippable frame holds no dictionary")
         return zstandard.ZstdCompressionDict(content)
 
-    def _decode(self, decompressor: zstandard.ZstdDecompressor) -> bytes:
+    def _decode(self, decompressor: zstandard.ZstdDecompressor, most_bytes: int) -> bytes:
+        """The content of the frame whose magic number was just read."""
         decoder, parts, size = decompressor.decompressobj(), [], 0
         decoder.decompress(_FRAME_MAGIC)
         while not decoder.eof:
             if not (data := self._read(len(self._ahead) or _READ_BYTES)):
                 raise ArchiveError("the archive ends inside a frame")
             parts.append(decoder.decompress(data))
-            if (size := size + len(parts[-1])) > LARGEST_RECORD_BYTES:
-                raise ArchiveError(f"the record is larger than {LARGEST_RECORD_BYTES} bytes")
+            if (size := size + len(parts[-1])) > most_bytes:
+                raise ArchiveError(f"the frame holds more than {most_bytes} bytes")
         self._ahead = decoder.unused_data
         self._position -= len(self._ahead)
         return b"".join(parts)
