@@ -23,18 +23,24 @@ from outlay.llm.likelihood import CountModel, count_events
 from outlay.operators.joins import checkpoint_sized, look_up_sized
 
 ORDER = 4
+SYMBOLS = 256
 
-_SYMBOLS = 256
 _BOUNDARY = b"\xff"
 _LONGEST_ORDER = 6
 
 
-def _byte_events(texts: pa.BinaryArray, order: int) -> tuple[np.ndarray, np.ndarray]:
+def check_order(order: int) -> None:
+    """Raise unless a context of this many bytes fits one key together with its symbol."""
+    if not 0 <= order <= _LONGEST_ORDER:
+        raise ValueError(f"the order is between 0 and {_LONGEST_ORDER}")
+
+
+def byte_events(texts: pa.BinaryArray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each symbol with its context as a little-endian number: the oldest byte is lowest, the symbol highest."""
     contents = texts.to_pylist()
     grams = [octets(_BOUNDARY * order + text.lower() + _BOUNDARY * (8 - order)) for text in contents]
     keys = np.concatenate(grams).view(np.int64)
-    keys &= _SYMBOLS ** (order + 1) - 1
+    keys &= SYMBOLS ** (order + 1) - 1
     return keys, bounds_of([len(text) + 1 for text in contents])
 
 
@@ -61,9 +67,8 @@ def fit_ppm(docs: DataFrame, order: int = ORDER) -> CountModel:
 
     Score with :func:`outlay.llm.likelihood.log_likelihoods`; a text's code length in bits is -log10p / log10(2).
     """
-    if not 0 <= order <= _LONGEST_ORDER:
-        raise ValueError(f"the order is between 0 and {_LONGEST_ORDER}")
-    events = partial(_byte_events, order=order)
+    check_order(order)
+    events = partial(byte_events, order=order)
     counts, _, total = count_events(docs, events)
     edge_counts = _paths(counts, order, 0).groupBy("depth", "context", "edge").agg(F.sum("count").alias("count"))
     edges, edges_size = checkpoint_sized(edge_counts)
@@ -73,7 +78,7 @@ def fit_ppm(docs: DataFrame, order: int = ORDER) -> CountModel:
         steps = look_up_sized(_paths(keys, order, -1), edges.drop("context"), edges_size, ["depth", "edge"])
         steps = look_up_sized(steps, contexts, contexts_size, ["depth", "context"])
         # Depth -1 is the last resort, which has seen every symbol once and cannot escape.
-        steps = steps.where("depth < 0 OR total IS NOT NULL").fillna({"total": _SYMBOLS, "escapes": 0})
+        steps = steps.where("depth < 0 OR total IS NOT NULL").fillna({"total": SYMBOLS, "escapes": 0})
         longest_first = Window.partitionBy("key").orderBy(F.desc("depth"))
         weight = F.when(F.col("depth") < 0, 1).otherwise(F.coalesce("count", "escapes"))
         whole = F.col("total") - F.lag("excludes", 1, 0).over(longest_first) + F.col("escapes")

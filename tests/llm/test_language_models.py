@@ -1,9 +1,12 @@
+import base64
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from outlay.llm.adaptive_ppm import adaptive_code_lengths
 from outlay.llm.likelihood import fit_unigram, log_likelihoods
 from outlay.llm.ppm import fit_ppm
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -17,25 +20,41 @@ def coded(text, order):
     return [(data[at - order : at], data[at]) for at in range(order, len(data))]
 
 
-def textbook_ppm(order):
+def learn(trie, context, symbol):
+    for start in range(len(context) + 1):
+        trie[context[start:]][symbol] += 1
+
+
+def probability(trie, context, symbol):
     """PPM-C with exclusion, one symbol and one context at a time."""
+    result, excluded = 1.0, set()
+    for seen in filter(None, (trie.get(context[start:]) for start in range(len(context) + 1))):
+        whole = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
+        if symbol in seen:
+            return result * seen[symbol] / whole
+        result *= len(seen) / whole
+        excluded |= seen.keys()
+    return result / (256 - len(excluded))
+
+
+def textbook_ppm(order):
     trie = defaultdict(Counter)
     for text in TRAINING:
-        for context, symbol in coded(text, order):
-            for start in range(order + 1):
-                trie[context[start:]][symbol] += 1
+        for event in coded(text, order):
+            learn(trie, *event)
+
+    def log10p(text):
+        return sum(n * math.log10(probability(trie, *event)) for event, n in Counter(coded(text, order)).items())
 
-    def probability(context, symbol):
-        result, excluded = 1.0, set()
-        for seen in filter(None, (trie.get(context[start:]) for start in range(order + 1))):
-            whole = sum(count for other, count in seen.items() if other not in excluded) + len(seen)
-            if symbol in seen:
-                return result * seen[symbol] / whole
-            result *= len(seen) / whole
-            excluded |= seen.keys()
-        return result / (256 - len(excluded))
+    return log10p
 
-    return lambda text: sum(n * math.log10(probability(*event)) for event, n in Counter(coded(text, order)).items())
+
+def textbook_adaptive_bits(text, order):
+    trie, bits = defaultdict(Counter), 0.0
+    for event in coded(text, order):
+        bits -= math.log2(probability(trie, *event))
+        learn(trie, *event)
+    return bits
 
 
 def tokens_of(text):
@@ -71,3 +90,20 @@ def test_the_probabilities_after_any_context_add_up_to_one(spark):
 def test_a_model_trained_on_nothing_spends_eight_bits_on_each_byte_and_on_the_end(spark):
     [row] = log_likelihoods(documents(spark, [(1, "é")]), {"ppm": fit_ppm(documents(spark, []))}).collect()
     assert tuple(row.ppm) == (3, 0, pytest.approx(-3 * math.log10(256)))
+
+
+@pytest.mark.parametrize("order", [0, 2, 6])
+def test_adaptive_code_lengths_match_the_textbook(spark, order):
+    rows = adaptive_code_lengths(with_clashing_columns(documents(spark, SCORED)), order).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(doc_id for doc_id, _ in SCORED)
+    for row in rows:
+        text = dict(SCORED)[row.doc_id]
+        assert (row.n_events, row.bits) == (len(coded(text, order)), pytest.approx(textbook_adaptive_bits(text, order)))
+
+
+def test_without_training_filler_is_cheaper_than_prose_and_noise_dearer(spark):
+    texts = ["buy now " * 500, prose(1, 500), base64.b85encode(random.Random(1).randbytes(3000)).decode()]
+    scored = adaptive_code_lengths(documents(spark, enumerate(texts))).orderBy("doc_id")
+    filler, ordinary, noise = (row.bits / row.n_events for row in scored.collect())
+    assert 10 * filler < ordinary < noise / 2
+    assert adaptive_code_lengths(documents(spark, [])).collect() == []
