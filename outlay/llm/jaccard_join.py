@@ -47,6 +47,15 @@ class SimilarSets(NamedTuple):
     members: DataFrame
     links: DataFrame
 
+    def link_counts(self) -> DataFrame:
+        """(doc_id, n_links) for every row: the other rows that are similar to it, copies included; 0 without words."""
+        copies = materialize(self.members.where("n_shingles > 0").groupBy("set_key").count()).rows
+        ends = self.links.selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own_key, set_key)")
+        of_partners = look_up(ends, copies, ["set_key"]).select("own_key", "count")
+        others = copies.selectExpr("set_key", "count - 1 AS count").where("count > 0").union(of_partners)
+        counted = look_up(self.members, others.groupBy("set_key").agg(F.sum("count").alias("n_links")), ["set_key"])
+        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
 
 def _index(postings: DataFrame, scheme: PrefixScheme) -> DataFrame:
     """(node, set_key, size, tokens, signature, reach) for the sets that can have a link; the last three are lists."""

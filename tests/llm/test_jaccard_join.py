@@ -99,6 +99,16 @@ def test_the_join_has_every_link_between_different_sets_once_with_its_similarity
     assert sorted(found) == [pair for pair in pairs if pair[2] >= 0.5]
 
 
+def test_link_counts_match_brute_force_without_expanding_copies(spark):
+    sets = [shingles_of(text) for _, text in corpus()]
+    expected = Counter()
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and 7 * len(sets[a] & sets[b]) >= 3 * (len(sets[a]) + len(sets[b])):
+            expected.update([a, b])
+    found = similar_sets(with_clashing_columns(documents(spark, corpus()))).link_counts()
+    assert in_order(found.collect()) == in_order((doc_id, expected[row]) for row, (doc_id, _) in enumerate(corpus()))
+
+
 def test_a_large_group_is_not_compared_pair_by_pair_and_one_row_of_it_stays(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
 
