@@ -21,7 +21,7 @@ from outlay.plans.cleaning import clean_strict, latest_versions, raw_for_cleanin
 from outlay.schemas import PUBLISHED, UNKNOWN_CONTRACTOR
 from outlay.sources import files
 from outlay.sources.batch_table import BatchTable
-from outlay.sources.workspace import checkpoint, materialize
+from outlay.sources.workspace import checkpoint
 
 PUBLISHED_DATASET = "cleaned_dataset"
 FIRST_RELEASE = 0
@@ -129,9 +129,9 @@ def published_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     if edition := current_edition(spark, data_dir):
         return edition.read()
-    staged, row_count = materialize(clean_strict(raw_for_cleaning(spark, data_dir)))
+    (staged, row_count), findings = gates.stage(clean_strict(raw_for_cleaning(spark, data_dir)), contract_gates())
     if row_count:
-        gates.enforce(staged, contract_gates())
+        gates.raise_on_failure(findings)
     return staged
 
 

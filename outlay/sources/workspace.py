@@ -85,16 +85,22 @@ def checkpoint_counted(rows: DataFrame) -> Stored:
     return Stored(stored, measured["row_count"])
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize` ``rows`` and evaluate whole-table aggregates on them in the same pass."""
+    spark, observation = rows.sparkSession, Observation()
+    path = files.join(scratch_folder(spark, "rows"), "rows.parquet")
+    rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get
+
+
 def materialize(rows: DataFrame) -> Stored:
     """Write ``rows`` to the shared folder as Parquet and reopen them.
 
     A checkpoint inherits the planner's size estimate, which every join multiplies. Files have a true size, so Spark
     can choose well between broadcast and shuffle, also in a loop that joins its own results.
     """
-    spark, observation = rows.sparkSession, Observation()
-    path = files.join(scratch_folder(spark, "rows"), "rows.parquet")
-    rows.observe(observation, F.count("*").alias("row_count")).write.parquet(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), observation.get["row_count"])
+    stored, measured = materialize_measured(rows, row_count=F.count("*"))
+    return Stored(stored, measured["row_count"])
 
 
 @contextmanager
