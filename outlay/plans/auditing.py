@@ -61,7 +61,7 @@ def audit_raw_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of the folder's CSV export, with types inferred from all of its records."""
     path, rejected = lay_out_csv_export(spark, data_dir)
-    skipped = (F.col("skipped_records") + rejected.count()).alias("skipped_records")
+    skipped = (F.col("skipped_records") + rejected.agg(F.count("*")).scalar()).alias("skipped_records")
     report = audit_csv(csv.scan_fields(spark, path, RAW_CONTRACTS.names))
     return report.select("column_name", "column_type", *_MISSING, "total_rows", skipped, *_DUPLICATES)
 

@@ -88,8 +88,13 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _is_misfit(name: str, data_type: DataType) -> Column:
-    return top_level(name).isNotNull() & parse_field(top_level(name), data_type).isNull()
+def _misfits(schema: StructType) -> dict[str, Column]:
+    """For each column that is not text, whether its field is present but not of its type."""
+    return {
+        field.name: top_level(field.name).isNotNull() & parse_field(top_level(field.name), field.dataType).isNull()
+        for field in schema
+        if field.dataType != StringType()
+    }
 
 
 def infer_schema(records: DataFrame) -> StructType:
@@ -112,13 +117,13 @@ def _record_text(fields: DataFrame) -> Column:
         in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(text.rlike(r'(?U)[",\r\n]|\A\s|\s\z'), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
-    values = [quoted(top_level(name)) for name in fields.columns if name != MALFORMED]
-    return F.coalesce(F.col(MALFORMED)["csv_text"], F.concat_ws(",", *values))
+    values = F.array(*[top_level(name) for name in fields.columns if name != MALFORMED])
+    return F.coalesce(F.col(MALFORMED)["csv_text"], F.array_join(F.transform(values, quoted), ","))
 
 
 def split_malformed(fields: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Split :func:`scan_fields` into the records that fit ``schema``, typed, and the rest as (csv_text, reason)."""
-    misfits = names_where({field.name: _is_misfit(field.name, field.dataType) for field in schema})
+    misfits = names_where(_misfits(schema))
     reason = F.coalesce(F.col(MALFORMED)["reason"], F.concat(F.lit("unreadable "), F.nullif(misfits, F.lit(""))))
     malformed = fields.where(reason.isNotNull()).select(_record_text(fields).alias("csv_text"), reason.alias("reason"))
     return _typed(fields.where(reason.isNull()), schema), malformed
@@ -130,7 +135,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     A malformed record fails the read, so that none is lost unnoticed; :func:`split_malformed` sets them aside instead.
     """
     fields = scan_fields(spark, path)
-    misfits = [_is_misfit(field.name, field.dataType) for field in schema or ()]
+    misfits = _misfits(schema or StructType()).values()
     malformed = F.array_contains(F.array(F.col(MALFORMED).isNotNull(), *misfits), True)
     schema = schema or infer_schema(whole_records(fields))
     complaint = F.concat(F.lit("malformed CSV record: "), _record_text(fields))
